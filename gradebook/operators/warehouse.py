@@ -83,8 +83,12 @@ class RecordLoad:
     student_terms: DataFrame   # last document's metrics per (student, term)
 
 
-def prepare_load(headers: DataFrame, courses: DataFrame, scale=None) -> RecordLoad:
-    scale = scale or GRADE_SCALE
+def accepted_records(headers: DataFrame, courses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Validation of every document, and the distinct rows and headers of accepted ones.
+
+    Copies collapse in the map-side step of the de-duplication before the
+    shuffle, however many there are of one row.
+    """
     validation = validate_records(headers, courses)
     accepted = validation.filter("accepted").select(*DOCUMENT)
     rows = (courses.dropDuplicates(DOCUMENT + ["line_no"])
@@ -92,6 +96,16 @@ def prepare_load(headers: DataFrame, courses: DataFrame, scale=None) -> RecordLo
     accepted_headers = (headers.dropDuplicates(DOCUMENT)
                         .join(accepted, DOCUMENT, "left_semi")
                         .select(*DOCUMENT, "student_no", *STUDENT_ATTRIBUTES))
+    return validation, rows, accepted_headers
+
+
+def prepare_load(headers: DataFrame, courses: DataFrame, scale=None) -> RecordLoad:
+    return derive_load(*accepted_records(headers, courses), scale)
+
+
+def derive_load(validation: DataFrame, rows: DataFrame, accepted_headers: DataFrame, scale=None) -> RecordLoad:
+    """Everything the warehouse needs from the accepted rows and headers of a load."""
+    scale = scale or GRADE_SCALE
 
     doc_order = F.struct("batch_id", "doc_id")
     row_order = F.struct("batch_id", "doc_id", "line_no")

@@ -18,12 +18,14 @@ number of batches.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gradebook import schemas
 from gradebook.functions.grades import GRADE_SCALE
-from gradebook.operators.warehouse import Warehouse, empty_warehouse, prepare_load
+from gradebook.operators.warehouse import Warehouse, accepted_records, derive_load, empty_warehouse
 
 VERSIONED_TABLES = [t for t in schemas.WAREHOUSE_TABLES if t != "fact_enrollment"] + [
     "fact_course_pass_delivered"]
@@ -37,12 +39,19 @@ class WarehouseStore:
         self.root = root.rstrip("/")
         self.scale = scale or GRADE_SCALE
 
+    def _schemas(self) -> dict:
+        if not hasattr(self, "_table_schemas"):
+            tables = empty_warehouse(self.spark, self.scale).tables()
+            self._table_schemas = {name: df.schema for name, df in tables.items()}
+        return self._table_schemas
+
     def latest_version(self) -> int | None:
         try:
-            commits = self.spark.read.parquet(f"{self.root}/commits")
+            commits = self.spark.read.schema("committed_at timestamp, version int").parquet(
+                f"{self.root}/commits")
+            return commits.agg(F.max("version")).first()[0]
         except AnalysisException:
             return None
-        return commits.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> Warehouse:
         """The warehouse as of a committed version (default: the latest)."""
@@ -50,9 +59,12 @@ class WarehouseStore:
             version = self.latest_version()
         if version is None:
             return empty_warehouse(self.spark, self.scale)
-        tables = {name: self.spark.read.parquet(f"{self.root}/v={version}/{name}")
+        schemas_ = self._schemas()
+        tables = {name: self.spark.read.schema(schemas_[name]).parquet(f"{self.root}/v={version}/{name}")
                   for name in VERSIONED_TABLES}
-        tables["fact_enrollment"] = (self.spark.read.parquet(f"{self.root}/fact_enrollment")
+        enrollment_schema = T.StructType(schemas_["fact_enrollment"].fields + [T.StructField("version", T.IntegerType())])
+        tables["fact_enrollment"] = (self.spark.read.schema(enrollment_schema)
+                                     .parquet(f"{self.root}/fact_enrollment")
                                      .filter(F.col("version") <= version).drop("version"))
         return Warehouse(**tables)
 
@@ -72,9 +84,18 @@ class WarehouseStore:
             return base
         version = int(batches)
         current = self.read(base)
-        later = Warehouse.from_load(self.spark, prepare_load(headers, courses, self.scale), self.scale)
-        merged, added = current.merge_with_additions(later, self.scale)
-        self._write(version, merged, added)
+        validation, rows, accepted = accepted_records(headers, courses)
+        # The load's accepted rows feed all nine table writes: keep them
+        # (memory, spilling to disk) instead of re-running validation per table.
+        kept = [rows.persist(StorageLevel.MEMORY_AND_DISK), accepted.persist(StorageLevel.MEMORY_AND_DISK)]
+        try:
+            load = derive_load(validation, kept[0], kept[1], self.scale)
+            later = Warehouse.from_load(self.spark, load, self.scale)
+            merged, added = current.merge_with_additions(later, self.scale)
+            self._write(version, merged, added)
+        finally:
+            for df in kept:
+                df.unpersist()
         return version
 
     def _write(self, version: int, wh: Warehouse, added_enrollments: DataFrame) -> None:
