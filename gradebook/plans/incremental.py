@@ -4,10 +4,13 @@ Parquet has no MERGE and no primary key, so the warehouse is kept as
 versions: applying a load whose last batch is ``v`` reads the latest
 committed version, merges the load into it and writes version ``v``:
 
-    <root>/v=<v>/<table>/                 seven tables, rewritten per version
+    <root>/dim_grade/                     the grade scale, seeded once
+    <root>/v=<v>/<table>/                 six tables, rewritten per version
     <root>/fact_enrollment/version=<v>/   enrollments first added by version v
     <root>/commits/version=<v>/           one row, written after all tables
 
+fact_course_pass is read from the grade counts of fact_course_term.
+
 A version becomes visible only when its commit row exists.  Batches at or
 below the latest committed version are already loaded, so loading them
 again changes nothing; a load that failed half-way is simply written again.
@@ -25,10 +28,15 @@ from pyspark.sql import types as T
 
 from gradebook import schemas
 from gradebook.functions.grades import GRADE_SCALE
-from gradebook.operators.warehouse import Warehouse, accepted_records, derive_load, empty_warehouse
+from gradebook.operators.warehouse import (
+    Warehouse, accepted_records, course_pass_from_counts, derive_load, empty_warehouse,
+)
 
-VERSIONED_TABLES = [t for t in schemas.WAREHOUSE_TABLES if t != "fact_enrollment"] + [
-    "fact_course_pass_delivered"]
+# Tables rewritten per version.  dim_grade is seeded once; fact_course_pass
+# is read from the grade counts kept in fact_course_term; enrollments are
+# stored by the version that added them.
+VERSIONED_TABLES = ["dim_student", "dim_course", "dim_term", "fact_student_term", "fact_course_term",
+                    "fact_course_pass_delivered"]
 
 
 class WarehouseStore:
@@ -46,12 +54,15 @@ class WarehouseStore:
         return self._table_schemas
 
     def latest_version(self) -> int | None:
+        if getattr(self, "_latest", None) is not None:
+            return self._latest
         try:
             commits = self.spark.read.schema("committed_at timestamp, version int").parquet(
                 f"{self.root}/commits")
-            return commits.agg(F.max("version")).first()[0]
+            self._latest = commits.agg(F.max("version")).first()[0]
         except AnalysisException:
-            return None
+            self._latest = None
+        return self._latest
 
     def read(self, version: int | None = None) -> Warehouse:
         """The warehouse as of a committed version (default: the latest)."""
@@ -66,23 +77,27 @@ class WarehouseStore:
         tables["fact_enrollment"] = (self.spark.read.schema(enrollment_schema)
                                      .parquet(f"{self.root}/fact_enrollment")
                                      .filter(F.col("version") <= version).drop("version"))
+        tables["dim_grade"] = self.spark.read.schema(schemas_["dim_grade"]).parquet(f"{self.root}/dim_grade")
+        tables["fact_course_pass"] = course_pass_from_counts(tables["fact_course_term"], self.scale)
         return Warehouse(**tables)
 
-    def apply(self, headers: DataFrame, courses: DataFrame) -> int | None:
+    def apply(self, headers: DataFrame, courses: DataFrame, last_batch: int | None = None) -> int | None:
         """Merge the not-yet-loaded batches of a record-log load; return the new version.
 
         The load's batches must all come after the ones already loaded;
         batches already covered by the latest version are skipped.
+        ``last_batch``, when the caller knows it, saves a pass over the load.
         """
         base = self.latest_version()
         if base is not None:
             headers = headers.filter(F.col("batch_id") > base)
             courses = courses.filter(F.col("batch_id") > base)
-        batches = (headers.select("batch_id").unionByName(courses.select("batch_id"))
-                   .agg(F.max("batch_id")).first()[0])
-        if batches is None:
+        if last_batch is None:
+            last_batch = (headers.select("batch_id").unionByName(courses.select("batch_id"))
+                          .agg(F.max("batch_id")).first()[0])
+        if last_batch is None or (base is not None and last_batch <= base):
             return base
-        version = int(batches)
+        version = int(last_batch)
         current = self.read(base)
         validation, rows, accepted = accepted_records(headers, courses)
         # The load's accepted rows feed all nine table writes: keep them
@@ -99,13 +114,16 @@ class WarehouseStore:
         return version
 
     def _write(self, version: int, wh: Warehouse, added_enrollments: DataFrame) -> None:
+        tables = wh.tables()
+        if self.latest_version() is None:
+            tables["dim_grade"].write.mode("overwrite").parquet(f"{self.root}/dim_grade")
         added_enrollments.write.mode("overwrite").parquet(
             f"{self.root}/fact_enrollment/version={version}")
-        tables = wh.tables()
         for name in VERSIONED_TABLES:
             tables[name].write.mode("overwrite").parquet(f"{self.root}/v={version}/{name}")
         (self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
          .write.mode("overwrite").parquet(f"{self.root}/commits/version={version}"))
+        self._latest = version
 
     def table_sizes(self, version: int | None = None) -> DataFrame:
         """table_name, n_rows of the eight warehouse tables at a version."""
@@ -133,5 +151,5 @@ def incremental_load(spark: SparkSession, headers: DataFrame, courses: DataFrame
     """
     store = WarehouseStore(spark, root)
     for b in batch_ids(headers, courses):
-        store.apply(headers.filter(F.col("batch_id") == b), courses.filter(F.col("batch_id") == b))
+        store.apply(headers.filter(F.col("batch_id") == b), courses.filter(F.col("batch_id") == b), b)
     return store.table_sizes()

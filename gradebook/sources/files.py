@@ -81,13 +81,27 @@ def extract_pages(files: DataFrame, folder: str = "source",
     A file that is empty or cannot be decoded gets no pages and the error
     'unreadable'; one bad file never stops the others.
     """
-    scanned = files.filter(is_scanned(F.col("path"), folder)).select("path", "batch_id", "content")
+    scanned = spread(files.filter(is_scanned(F.col("path"), folder)).select("path", "batch_id", "content"))
     if decoder is None:
         pages, error = _text_pages(F.col("content"))
         return scanned.select("path", "batch_id", pages.alias("pages"), error.alias("error"))
     return scanned.mapInArrow(_arrow_decoder(decoder), PAGES_SCHEMA)
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding and parsing every core of the cluster.
+
+    A table of documents can arrive as a few large splits (one Parquet row
+    group holds thousands of documents).  When the input has fewer splits
+    than the cluster has cores, the files are redistributed round-robin;
+    otherwise they are parsed where they are read, without a shuffle.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def _arrow_decoder(decoder: Callable[[bytes], list[str]]):
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook import schemas
-from gradebook.plans.incremental import WarehouseStore, batch_ids
+from gradebook.plans.incremental import WarehouseStore
 from gradebook.sources.records import read_course_records, read_student_records
 from gradebook.streaming.files import _stream_path
 
@@ -30,7 +30,7 @@ def records_stream_load(spark: SparkSession, student_path: str, course_path: str
         arrived = [r[0] for r in arrivals.select("batch_id").distinct().orderBy("batch_id").collect()]
         for b in arrived:
             store.apply(headers_all.filter(F.col("batch_id") == b),
-                        courses_all.filter(F.col("batch_id") == b))
+                        courses_all.filter(F.col("batch_id") == b), b)
 
     heads = spark.readStream.schema(schemas.STUDENT_RECORDS).parquet(_stream_path(student_path))
     rows = spark.readStream.schema(schemas.COURSE_RECORDS).parquet(_stream_path(course_path))
