@@ -86,16 +86,15 @@ class RecordLoad:
 def accepted_records(headers: DataFrame, courses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validation of every document, and the distinct rows and headers of accepted ones.
 
-    Copies collapse in the map-side step of the de-duplication before the
-    shuffle, however many there are of one row.
+    Stored copies of a row are exact copies, so whole-row ``distinct`` removes
+    them; it runs as a hash aggregate whose map-side step collapses copies
+    before the shuffle, however many there are of one row.
     """
     validation = validate_records(headers, courses)
     accepted = validation.filter("accepted").select(*DOCUMENT)
-    rows = (courses.dropDuplicates(DOCUMENT + ["line_no"])
-            .join(accepted, DOCUMENT, "left_semi"))
-    accepted_headers = (headers.dropDuplicates(DOCUMENT)
-                        .join(accepted, DOCUMENT, "left_semi")
-                        .select(*DOCUMENT, "student_no", *STUDENT_ATTRIBUTES))
+    rows = courses.distinct().join(accepted, DOCUMENT, "left_semi")
+    accepted_headers = (headers.select(*DOCUMENT, "student_no", *STUDENT_ATTRIBUTES).distinct()
+                        .join(accepted, DOCUMENT, "left_semi"))
     return validation, rows, accepted_headers
 
 

@@ -137,6 +137,15 @@ class WarehouseStore:
         return out
 
 
+def create_warehouse(spark: SparkSession, root: str, scale=None) -> WarehouseStore:
+    """Create an empty warehouse (version 0, grade scale seeded) unless one exists."""
+    store = WarehouseStore(spark, root, scale)
+    if store.latest_version() is None:
+        wh = empty_warehouse(spark, store.scale)
+        store._write(0, wh, wh.fact_enrollment)
+    return store
+
+
 def batch_ids(headers: DataFrame, courses: DataFrame) -> list[int]:
     """The distinct load batches of a record log, in order (one value per load run)."""
     ids = (headers.select("batch_id").unionByName(courses.select("batch_id"))

@@ -249,11 +249,16 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Constraint violations of the warehouse built batch by batch from the record log."""
+    """Constraint violations of the stored warehouse of the record log.
+
+    The warehouse is loaded through the same versioned merge as the
+    batch-by-batch load, in one step; loading batch by batch gives the same
+    tables.
+    """
     headers, courses = _records(spark, folder)
-    root = fresh_run_dir(spark, "audit")
-    incremental.incremental_load(spark, headers, courses, root)
-    return audit_warehouse(incremental.WarehouseStore(spark, root).read())
+    store = incremental.WarehouseStore(spark, fresh_run_dir(spark, "audit"))
+    store.apply(headers, courses)
+    return audit_warehouse(store.read())
 
 
 def records_stream_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,3 +313,20 @@ most_failures = _report(reports.most_failures)
 term_credit_load = _report(reports.term_credit_load)
 cohort_sizes = _report(reports.cohort_sizes)
 grade_variety = _report(reports.grade_variety)
+
+
+# ---------------------------------------------------------------- data quality
+
+def grade_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    from gradebook.plans import quality
+    return quality.grade_corrections(_load(spark, folder))
+
+
+def printed_gpa_check(spark: SparkSession, folder: str) -> DataFrame:
+    from gradebook.plans import quality
+    return quality.printed_gpa_check(_load(spark, folder))
+
+
+def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    from gradebook.plans import quality
+    return quality.rejects_by_reason(_load(spark, folder))

@@ -345,6 +345,32 @@ SELECT min(C.course_name) AS course_name, count(DISTINCT FE.grade) AS n_grades
 FROM FE JOIN C USING (course_code) GROUP BY {_loose('C.course_name')}
 ORDER BY n_grades DESC, course_name""")
 
+GRADE_CORRECTIONS_SQL = _with("""
+SELECT student_no, course_code, year, semester,
+       arg_min(grade, (batch_id, doc_id, line_no)) AS enrolled_grade,
+       arg_max(grade, (batch_id, doc_id, line_no)) AS latest_grade,
+       arg_max(doc_id, (batch_id, doc_id, line_no)) AS latest_doc_id
+FROM known GROUP BY student_no, course_code, year, semester
+HAVING enrolled_grade <> latest_grade""")
+
+PRINTED_GPA_CHECK_SQL = _with(f"""
+SELECT student_no, printed_gpa, computed_gpa, CAST(printed_gpa - computed_gpa AS DECIMAL(4,2)) AS difference
+FROM (
+  SELECT l.student_no, l.gpa AS printed_gpa,
+         CASE WHEN sum(r.credits) > 0
+              THEN {_ratio('sum(r.credits * coalesce(s.w100, 0))', 'sum(r.credits) * 100', 2, 3)}
+              ELSE 0::DECIMAL(3,2) END AS computed_gpa
+  FROM (SELECT *, row_number() OVER (PARTITION BY student_no ORDER BY batch_id DESC, doc_id DESC) AS rn
+        FROM heads) l
+  JOIN rows_ r USING (batch_id, doc_id) LEFT JOIN scale s ON s.grade = r.grade
+  WHERE l.rn = 1 GROUP BY l.student_no, l.gpa
+) WHERE printed_gpa <> computed_gpa
+ORDER BY abs(difference) DESC, student_no""")
+
+REJECTS_BY_REASON_SQL = _with("""
+SELECT batch_id, reject_reason, count(*) AS n_documents FROM validation
+WHERE reject_reason IS NOT NULL GROUP BY batch_id, reject_reason""")
+
 SCAN_DOCUMENTS_SQL = """
 SELECT path, batch_id, modified_at, length FROM transcript_files
 WHERE starts_with(path, 'source/') AND position('/' IN substring(path, 8)) = 0
@@ -402,4 +428,7 @@ ORACLE_SQL = {
     "term_credit_load": TERM_CREDIT_LOAD_SQL,
     "cohort_sizes": COHORT_SIZES_SQL,
     "grade_variety": GRADE_VARIETY_SQL,
+    "grade_corrections": GRADE_CORRECTIONS_SQL,
+    "printed_gpa_check": PRINTED_GPA_CHECK_SQL,
+    "rejects_by_reason": REJECTS_BY_REASON_SQL,
 }

@@ -40,10 +40,9 @@ def read_folder(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     Only direct children whose names end in .pdf (any case) are listed.
     Spark's file listing skips names starting with '.' or '_'.
     """
-    files = (spark.read.format("binaryFile")
-             .option("pathGlobFilter", "*.[pP][dD][fF]")
-             .option("recursiveFileLookup", "false")
-             .load(folder.rstrip("/") + "/*"))
+    # The glob names the direct children; listing the folder itself would
+    # also descend into subfolders.
+    files = spark.read.format("binaryFile").load(folder.rstrip("/") + "/*.[pP][dD][fF]")
     return files.select(
         F.col("path"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),

@@ -88,3 +88,25 @@ def test_scan_documents_lists_direct_pdf_children(spark):
     want = [(p, b) for p, b, _ in files("odd")]
     got = [(r.path, r.batch_id) for r in jobs.scan_documents(spark, data_dir("odd")).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_python_decoder_matches_the_built_in_one(spark):
+    from gradebook.sources.files import extract_pages as pages_of, read_transcript_files, utf8_form_feed_decoder
+
+    files = read_transcript_files(spark, f"{data_dir('odd')}/transcript_files.parquet")
+    builtin = [(p, b, list(ps), e) for p, b, ps, e in pages_of(files).collect()]
+    python = [(p, b, list(ps), e) for p, b, ps, e in pages_of(files, decoder=utf8_form_feed_decoder).collect()]
+    assert sorted(builtin, key=str) == sorted(python, key=str)
+
+
+def test_folder_listing_takes_direct_pdf_children(spark, tmp_path):
+    from gradebook.sources.files import read_folder
+
+    # Made-up file names and contents for the listing test.
+    for name in ["a.pdf", "b.PDF", "c.Pdf", "notes.txt", "old.pdf.bak"]:
+        (tmp_path / name).write_bytes(b"x")
+    (tmp_path / "arsip").mkdir()
+    (tmp_path / "arsip" / "d.pdf").write_bytes(b"x")
+    rows = read_folder(spark, str(tmp_path), batch_id=3).collect()
+    assert sorted(r.path.rsplit("/", 1)[-1] for r in rows) == ["a.pdf", "b.PDF", "c.Pdf"]
+    assert {r.batch_id for r in rows} == {3}
