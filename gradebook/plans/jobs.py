@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.functions import text as repair
-from gradebook.functions.grades import grade_weight, is_known_grade
+from gradebook.functions.grades import grade_weight, is_known_grade, term_key
 from gradebook.functions.keys import natural_key_id
-from gradebook.functions.grades import term_key as term_key_expr
 from gradebook.operators import extract
 from gradebook.operators.audit import audit_constraints as audit_warehouse
+from gradebook.operators.metrics import course_term_statistics, grade_counts
 from gradebook.operators.warehouse import (
-    Warehouse, prepare_load, validate_records as validate_record_log, warehouse_from_records,
+    Warehouse, prepare_load, seed_grades, validate_records as validate_record_log, warehouse_from_records,
 )
-from gradebook.operators.metrics import course_term_statistics, grade_counts
-from gradebook.plans import etl, incremental, reports
+from gradebook.plans import etl, incremental, quality, reports
 from gradebook.session import fresh_run_dir
 from gradebook.sources import files as file_source
 from gradebook.sources.records import read_record_log
@@ -157,24 +156,16 @@ def dim_term(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every dimension member with its surrogate key."""
     load = _load(spark, folder)
-    grades = etl_grades(spark)
-    return (load.students.select(F.lit("student").alias("dimension"), F.col("student_no").alias("natural_key"),
-                                 natural_key_id(F.col("student_no")).alias("surrogate_key"))
-            .unionByName(load.courses.select(F.lit("course").alias("dimension"),
-                                             F.col("course_code").alias("natural_key"),
-                                             natural_key_id(F.col("course_code")).alias("surrogate_key")))
-            .unionByName(load.terms.select(F.lit("term").alias("dimension"),
-                                           F.concat_ws("/", F.col("year").cast("string"), "semester")
-                                            .alias("natural_key"),
-                                           term_key_expr(F.col("year"), F.col("semester"))
-                                            .cast("long").alias("surrogate_key")))
-            .unionByName(grades))
-
-
-def etl_grades(spark: SparkSession) -> DataFrame:
-    from gradebook.operators.warehouse import seed_grades
-    return seed_grades(spark).select(F.lit("grade").alias("dimension"), F.col("grade").alias("natural_key"),
-                                     F.col("grade_key").cast("long").alias("surrogate_key"))
+    students = load.students.select(F.lit("student").alias("dimension"), F.col("student_no").alias("natural_key"),
+                                    natural_key_id(F.col("student_no")).alias("surrogate_key"))
+    courses = load.courses.select(F.lit("course").alias("dimension"), F.col("course_code").alias("natural_key"),
+                                  natural_key_id(F.col("course_code")).alias("surrogate_key"))
+    terms = load.terms.select(F.lit("term").alias("dimension"),
+                              F.concat_ws("/", F.col("year").cast("string"), "semester").alias("natural_key"),
+                              term_key(F.col("year"), F.col("semester")).cast("long").alias("surrogate_key"))
+    grades = seed_grades(spark).select(F.lit("grade").alias("dimension"), F.col("grade").alias("natural_key"),
+                                       F.col("grade_key").cast("long").alias("surrogate_key"))
+    return students.unionByName(courses).unionByName(terms).unionByName(grades)
 
 
 def grade_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,15 +309,12 @@ grade_variety = _report(reports.grade_variety)
 # ---------------------------------------------------------------- data quality
 
 def grade_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    from gradebook.plans import quality
     return quality.grade_corrections(_load(spark, folder))
 
 
 def printed_gpa_check(spark: SparkSession, folder: str) -> DataFrame:
-    from gradebook.plans import quality
     return quality.printed_gpa_check(_load(spark, folder))
 
 
 def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
-    from gradebook.plans import quality
     return quality.rejects_by_reason(_load(spark, folder))

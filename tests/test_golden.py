@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradebook import schemas
 from gradebook.functions import text as repair
-from gradebook.operators.extract import course_match_rows, header_rows, parse_documents
+from gradebook.operators.extract import course_match_rows, parse_documents
 from gradebook.plans import etl
 from gradebook.plans.incremental import WarehouseStore
 from gradebook.session import shared_work_root
