@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +42,11 @@ def read_folder(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     Spark's file listing skips names starting with '.' or '_'.
     """
     # The glob names the direct children; listing the folder itself would
-    # also descend into subfolders.
-    files = spark.read.format("binaryFile").load(folder.rstrip("/") + "/*.[pP][dD][fF]")
+    # also descend into subfolders.  A missing folder is an empty load.
+    try:
+        files = spark.read.format("binaryFile").load(folder.rstrip("/") + "/*.[pP][dD][fF]")
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.TRANSCRIPT_FILES)
     return files.select(
         F.col("path"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),

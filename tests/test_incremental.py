@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pytest
@@ -53,30 +52,25 @@ def test_batches_one_by_one_equal_one_load_and_replay_changes_nothing(spark, rec
     assert _contents(once.read()) == _contents(stepwise.read())
 
 
-def _split_by_batch(spark, source, target):
-    """Write a table as one Parquet folder per batch, as successive load runs deliver it."""
+def _deliver(spark, source, target, batches):
+    """Write the given batches of a table as one Parquet folder each, as load runs deliver them."""
     df = spark.read.parquet(source)
-    for (b,) in df.select("batch_id").distinct().collect():
+    for b in batches:
         df.filter(F.col("batch_id") == b).coalesce(1).write.parquet(f"{target}/batch={b:04d}")
-    return sorted(r[0] for r in df.select("batch_id").distinct().collect())
 
 
 def test_file_stream_restarts_and_equals_the_batch_job(spark):
     folder = data_dir("sf0.001")
-    staged = _fresh(spark, "staged")
-    ids = _split_by_batch(spark, f"{folder}/transcript_files.parquet", staged)
+    table = f"{folder}/transcript_files.parquet"
+    ids = sorted(r[0] for r in spark.read.parquet(table).select("batch_id").distinct().collect())
     source = _fresh(spark, "source")
-    os.makedirs(source, exist_ok=True)
     work = _fresh(spark, "stream")
-    first, rest = ids[: len(ids) // 2], ids[len(ids) // 2:]
-    for b in first:
-        os.rename(f"{staged}/batch={b:04d}", f"{source}/batch={b:04d}")
+    _deliver(spark, table, source, ids[: len(ids) // 2])
     incremental_stream(spark, source, work)
-    for b in rest:
-        os.rename(f"{staged}/batch={b:04d}", f"{source}/batch={b:04d}")
+    _deliver(spark, table, source, ids[len(ids) // 2:])
     summary = spark_rows(incremental_stream(spark, source, work))
 
-    files = read_transcript_files(spark, f"{folder}/transcript_files.parquet")
+    files = read_transcript_files(spark, table)
     batch_root = _fresh(spark, "batch")
     want = spark_rows(etl.transcript_etl(spark, files, batch_root))
     assert same_bag(summary, want)

@@ -110,3 +110,9 @@ def test_folder_listing_takes_direct_pdf_children(spark, tmp_path):
     rows = read_folder(spark, str(tmp_path), batch_id=3).collect()
     assert sorted(r.path.rsplit("/", 1)[-1] for r in rows) == ["a.pdf", "b.PDF", "c.Pdf"]
     assert {r.batch_id for r in rows} == {3}
+
+
+def test_missing_folder_is_an_empty_load(spark, tmp_path):
+    from gradebook.sources.files import read_folder
+
+    assert read_folder(spark, str(tmp_path / "missing"), batch_id=1).count() == 0
