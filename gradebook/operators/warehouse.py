@@ -86,15 +86,18 @@ class RecordLoad:
 def accepted_records(headers: DataFrame, courses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validation of every document, and the distinct rows and headers of accepted ones.
 
-    Stored copies of a row are exact copies, so whole-row ``distinct`` removes
-    them; it runs as a hash aggregate whose map-side step collapses copies
-    before the shuffle, however many there are of one row.
+    Stored copies of a row are exact copies, so one row per key is kept (a
+    course row's key is its document and line, a header's its document).
+    The de-duplication is an aggregate whose map-side step collapses copies
+    before the shuffle, however many there are of one row; keying it on the
+    few key columns is several times cheaper than comparing whole rows.
     """
     validation = validate_records(headers, courses)
     accepted = validation.filter("accepted").select(*DOCUMENT)
-    rows = courses.distinct().join(accepted, DOCUMENT, "left_semi")
-    accepted_headers = (headers.select(*DOCUMENT, "student_no", *STUDENT_ATTRIBUTES).distinct()
-                        .join(accepted, DOCUMENT, "left_semi"))
+    rows = courses.dropDuplicates(DOCUMENT + ["line_no"]).join(accepted, DOCUMENT, "left_semi")
+    accepted_headers = (headers.dropDuplicates(DOCUMENT)
+                        .join(accepted, DOCUMENT, "left_semi")
+                        .select(*DOCUMENT, "student_no", *STUDENT_ATTRIBUTES))
     return validation, rows, accepted_headers
 
 
