@@ -20,8 +20,10 @@ number of batches.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,10 @@ VERSIONED_TABLES = ["dim_student", "dim_course", "dim_term", "fact_student_term"
                     "fact_course_pass_delivered"]
 
 
+# Table writes of one version submitted at the same time.
+WRITE_THREADS = 4
+
+
 class WarehouseStore:
     """The warehouse under one root folder, read and written by version."""
 
@@ -114,13 +120,20 @@ class WarehouseStore:
         return version
 
     def _write(self, version: int, wh: Warehouse, added_enrollments: DataFrame) -> None:
+        """Write a version's tables, then its commit row.
+
+        The table writes are independent Spark jobs; they are submitted
+        together from a few threads so that the cluster overlaps them.  The
+        commit row is written only after every table write has succeeded.
+        """
         tables = wh.tables()
+        writes = [(added_enrollments, f"{self.root}/fact_enrollment/version={version}")]
         if self.latest_version() is None:
-            tables["dim_grade"].write.mode("overwrite").parquet(f"{self.root}/dim_grade")
-        added_enrollments.write.mode("overwrite").parquet(
-            f"{self.root}/fact_enrollment/version={version}")
-        for name in VERSIONED_TABLES:
-            tables[name].write.mode("overwrite").parquet(f"{self.root}/v={version}/{name}")
+            writes.append((tables["dim_grade"], f"{self.root}/dim_grade"))
+        writes += [(tables[name], f"{self.root}/v={version}/{name}") for name in VERSIONED_TABLES]
+        with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+            for done in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in writes]:
+                done.result()
         (self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
          .write.mode("overwrite").parquet(f"{self.root}/commits/version={version}"))
         self._latest = version
