@@ -12,7 +12,6 @@ How load batches are grouped into triggers does not change the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradebook import schemas
 from gradebook.plans import etl
@@ -47,5 +46,5 @@ def incremental_stream(spark: SparkSession, source: str, work_root: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return (spark.read.parquet(f"{log_root}/load_summary")
-            .select(F.col("batch_id").cast("long"), "processed", "failed"))
+    return (spark.read.schema("processed bigint, failed bigint, batch_id bigint")
+            .parquet(f"{log_root}/load_summary").select("batch_id", "processed", "failed"))
