@@ -6,7 +6,9 @@ content, ...).  A checkpointed file stream hands new rows to
 into the versioned warehouse.  Both steps are idempotent per load batch:
 a micro-batch replayed after a failure rewrites the same record-log
 partitions and finds its batches already committed in the warehouse.
-How load batches are grouped into triggers does not change the result.
+How load batches are grouped into triggers does not change the result,
+as long as each load batch arrives whole (one delivery of its files): a
+batch already committed is never reopened by later files carrying its id.
 """
 
 from __future__ import annotations
