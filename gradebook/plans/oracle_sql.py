@@ -77,7 +77,7 @@ T AS (SELECT DISTINCT year, semester FROM rows_),
 known AS (SELECT r.*, s.w100 FROM rows_ r JOIN scale s USING (grade)),
 FE AS (
   SELECT student_no, course_code, year, semester, grade, w100,
-         CAST(credits * w100 AS DECIMAL(18,0)) * 0.01 AS points
+         CAST(CAST(credits * w100 AS DECIMAL(18,0)) * 0.01 AS DECIMAL(4,2)) AS points
   FROM (SELECT *, row_number() OVER (PARTITION BY student_no, course_code, year, semester
                                      ORDER BY batch_id, doc_id, line_no) AS rn FROM known) WHERE rn = 1
 ),
@@ -111,7 +111,7 @@ DT1 AS (
 ),
 DT AS (
   SELECT doc_id, batch_id, student_no, year, semester,
-         c AS credits_taken, passed_credits AS credits_passed, n_rows AS n_courses,
+         c::INTEGER AS credits_taken, passed_credits::INTEGER AS credits_passed, n_rows::INTEGER AS n_courses,
          CASE WHEN c > 0 THEN {_ratio('p', 'c * 100', 2, 3)} ELSE 0::DECIMAL(3,2) END AS term_gpa,
          CASE WHEN run_c > 0 THEN {_ratio('run_p', 'run_c * 100', 2, 3)} ELSE 0::DECIMAL(3,2) END AS running_gpa,
          CASE WHEN prev_c > 0 AND prev_p > 0 THEN
@@ -146,7 +146,7 @@ UNION ALL SELECT 'term', year::VARCHAR || '/' || semester, {_term_key('year', 's
 UNION ALL SELECT 'grade', grade, grade_key FROM scale""")
 
 GRADE_POINTS_SQL = _with("""
-SELECT doc_id, line_no, student_no, course_code, grade, CAST(credits * w100 AS DECIMAL(18,0)) * 0.01 AS points
+SELECT doc_id, line_no, student_no, course_code, grade, CAST(CAST(credits * w100 AS DECIMAL(18,0)) * 0.01 AS DECIMAL(4,2)) AS points
 FROM known""")
 
 UNKNOWN_GRADE_ROWS_SQL = _with("""
