@@ -15,7 +15,8 @@ A version becomes visible only when its commit row exists.  Batches at or
 below the latest committed version are already loaded, so loading them
 again changes nothing; a load that failed half-way is simply written again.
 Every version is read back from storage, so lineage never grows with the
-number of batches.
+number of batches.  A warehouse root has one writer at a time (one load
+job or one stream); readers may run alongside.
 """
 
 from __future__ import annotations
