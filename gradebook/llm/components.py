@@ -27,6 +27,13 @@ def _toward_minimum(links: DataFrame, larger_only: bool) -> DataFrame:
     return near.filter("a <> b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node links to one other node, and none of those links on."""
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return roles.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).filter("out + into > 1").isEmpty()
+
+
 def connected_components(spark: SparkSession, links: DataFrame, work: str) -> DataFrame:
     """Columns ``node`` and ``component`` (its smallest node) for every node with a link.
 
@@ -34,13 +41,12 @@ def connected_components(spark: SparkSession, links: DataFrame, work: str) -> Da
     links do not matter.
     """
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    mark, step = None, 0
+    step = 0
     while True:
         edges = written(spark, edges, f"{work}/step-{step}")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1000003), F.sum(F.hash("a", "b").cast("long"))).first()
-        if now == mark:
+        if _are_stars(edges):
             break
-        mark, step = now, step + 1
+        step += 1
         edges = _toward_minimum(_toward_minimum(edges, True), False)
     roots = edges.select("b").distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("b", "b"))

@@ -41,6 +41,7 @@ from gradebook.session import fresh_run_dir
 
 SLOTS_LOG2 = 20
 BLOCKS = 16
+MARKS_LOG2 = 26
 SKETCH = ["s0", "s1", "s2", "s3"]
 
 
@@ -117,13 +118,34 @@ def _prefixes(text: str, n: int, percent: int, ranks):
     return run
 
 
-def _full_sets(text: str, n: int):
+def _marked(nodes: DataFrame) -> np.ndarray:
+    """A bit table of fixed size (8 MiB) in which the places of the given nodes are set."""
+    place = F.pmod("node", F.lit(1 << MARKS_LOG2)) + 1
+    rows = (nodes.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    table = np.zeros(1 << MARKS_LOG2 - 3, dtype=np.uint8)
+    for row in rows:
+        start = (row.bucket - 1) * len(row.bits)
+        table[start:start + len(row.bits)] = np.frombuffer(bytes(row.bits), dtype=np.uint8)
+    return table
+
+
+def _full_sets(text: str, n: int, marks):
+    """The sets of marked nodes, each once per task; a few others may pass the marks too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, seen = marks.value, set()
         for batch in batches:
             for _, sets in _sets(batch, text, n):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_id(s) for s in sets], pa.int64()),
-                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "grams"])
+                nodes, grams = [], []
+                for s in sets:
+                    node = _set_id(s)
+                    place = node % (1 << MARKS_LOG2)
+                    if table[place >> 3] >> (place & 7) & 1 and node not in seen:
+                        seen.add(node)
+                        nodes.append(node)
+                        grams.append(s.view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(grams, pa.list_(pa.int64()))],
+                                                 names=["node", "grams"])
     return run
 
 
@@ -192,9 +214,8 @@ def near_duplicate_groups(docs: DataFrame, n: int, percent: int, text: str = "te
     active = written(spark, entries.alias("x").join(other, linked & (F.col("x.node") != F.col("y.node")), "left_semi"),
                      f"{work}/active")
     compared = active.select("node").distinct()
-    ids = documents.join(compared, "node").groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct()
-    sets = written(spark, source.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select(text)
-                   .mapInArrow(_full_sets(text, n), "node long, grams array<long>")
+    marks = spark.sparkContext.broadcast(_marked(compared))
+    sets = written(spark, source.select(text).mapInArrow(_full_sets(text, n, marks), "node long, grams array<long>")
                    .join(compared, "node", "left_semi").dropDuplicates(["node"]), f"{work}/full")
 
     hubs = active.groupBy("gram").agg(F.min(F.struct("node", "n", "place", *SKETCH)).alias("hub")).select("gram", "hub.*")
