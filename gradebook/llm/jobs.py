@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from gradebook.llm.decontaminate import contamination_report
 from gradebook.llm.jaccard import similar_documents
 from gradebook.llm.mixing import mix_sources
+from gradebook.llm.quality import quality_report
 from gradebook.llm.sharding import assign_shards
+from gradebook.llm.toxicity import toxicity_report
 from gradebook.llm.urlrules import Rule, judge_urls
 
 URL_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
@@ -48,3 +50,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in an order that interleaves all sources in equal parts."""
     return mix_sources(read(spark, folder, "documents").select("doc_id", "source"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learnt from the labelled ones."""
+    return quality_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, learnt from the labelled ones."""
+    return toxicity_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
