@@ -36,12 +36,12 @@ from pyspark.sql import types as T
 
 from gradebook.llm.components import connected_components
 from gradebook.llm.frames import free_name, written
+from gradebook.llm.marks import are_marked, marked
 from gradebook.llm.tokens import SPACED, mix, ngram_hashes, slices, text_bytes, word_hashes
 from gradebook.session import fresh_run_dir
 
 SLOTS_LOG2 = 20
 BLOCKS = 16
-MARKS_LOG2 = 26
 SKETCH = ["s0", "s1", "s2", "s3"]
 
 
@@ -118,18 +118,6 @@ def _prefixes(text: str, n: int, percent: int, ranks):
     return run
 
 
-def _marked(nodes: DataFrame) -> np.ndarray:
-    """A bit table of fixed size (8 MiB) in which the places of the given nodes are set."""
-    place = F.pmod("node", F.lit(1 << MARKS_LOG2)) + 1
-    rows = (nodes.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    table = np.zeros(1 << MARKS_LOG2 - 3, dtype=np.uint8)
-    for row in rows:
-        start = (row.bucket - 1) * len(row.bits)
-        table[start:start + len(row.bits)] = np.frombuffer(bytes(row.bits), dtype=np.uint8)
-    return table
-
-
 def _full_sets(text: str, n: int, marks):
     """The sets of marked nodes, each once per task; a few others may pass the marks too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,10 +125,9 @@ def _full_sets(text: str, n: int, marks):
         for batch in batches:
             for _, sets in _sets(batch, text, n):
                 nodes, grams = [], []
-                for s in sets:
-                    node = _set_id(s)
-                    place = node % (1 << MARKS_LOG2)
-                    if table[place >> 3] >> (place & 7) & 1 and node not in seen:
+                ids = np.array([_set_id(s) for s in sets], dtype=np.int64)
+                for s, node, wanted in zip(sets, ids.tolist(), are_marked(table, ids), strict=True):
+                    if wanted and node not in seen:
                         seen.add(node)
                         nodes.append(node)
                         grams.append(s.view(np.int64))
@@ -214,7 +201,7 @@ def near_duplicate_groups(docs: DataFrame, n: int, percent: int, text: str = "te
     active = written(spark, entries.alias("x").join(other, linked & (F.col("x.node") != F.col("y.node")), "left_semi"),
                      f"{work}/active")
     compared = active.select("node").distinct()
-    marks = spark.sparkContext.broadcast(_marked(compared))
+    marks = spark.sparkContext.broadcast(marked(compared, "node"))
     sets = written(spark, source.select(text).mapInArrow(_full_sets(text, n, marks), "node long, grams array<long>")
                    .join(compared, "node", "left_semi").dropDuplicates(["node"]), f"{work}/full")
 

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook.llm.decontaminate import contamination_report
+from gradebook.llm.fingerprints import fingerprint_report
 from gradebook.llm.jaccard import similar_documents
 from gradebook.llm.mixing import mix_sources
 from gradebook.llm.quality import quality_report
+from gradebook.llm.repeats import repeats_report
 from gradebook.llm.sharding import assign_shards
 from gradebook.llm.toxicity import toxicity_report
 from gradebook.llm.urlrules import Rule, judge_urls
+from gradebook.llm.warc import read_archive, write_archive
+from gradebook.session import fresh_run_dir
 
 URL_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
              Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
@@ -60,3 +64,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learnt from the labelled ones."""
     return toxicity_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Winnowed fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprint_report(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once passages of 100 bytes or more that occurred earlier are removed."""
+    return repeats_report(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and describe every record as read back through the index."""
+    archive = write_archive(read(spark, folder, "pages"), fresh_run_dir(spark, "archive"))
+    return read_archive(archive).drop("url", "payload")

@@ -18,7 +18,7 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_RATIO = 0xD1342543DE82EF95
+RATIO = 0xD1342543DE82EF95
 _MASK = (1 << 64) - 1
 
 
@@ -46,14 +46,14 @@ ALPHANUMERIC = alphabet([*range(0, 48), *range(58, 65), *range(91, 97), *range(1
 SYMBOLS = alphabet([*range(0, 33), *range(48, 58), *range(65, 91), *range(97, 123), *range(127, 256)])
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
-_UP = _powers(_RATIO, 2 * PIECE_BYTES)
-_DOWN = _powers(pow(_RATIO, -1, 1 << 64), 2 * PIECE_BYTES)
+UP = powers(RATIO, 2 * PIECE_BYTES)
+DOWN = powers(pow(RATIO, -1, 1 << 64), 2 * PIECE_BYTES)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,10 +98,10 @@ def word_hashes(data: np.ndarray, at: np.ndarray, weights: np.ndarray) -> tuple[
         first[rows] = word[rows]
         first = np.flatnonzero(first)
         if len(first):
-            if len(w) > len(_UP):  # one word longer than the tables of powers
-                up, down = _powers(_RATIO, len(w)), _powers(pow(_RATIO, -1, 1 << 64), len(w))
+            if len(w) > len(UP):  # one word longer than the tables of powers
+                up, down = powers(RATIO, len(w)), powers(pow(RATIO, -1, 1 << 64), len(w))
             else:
-                up, down = _UP, _DOWN
+                up, down = UP, DOWN
             found.append(mix(np.add.reduceat(w * up[:len(w)], first) * down[first]))
             starts.append(first + begin)
         begin = end
@@ -117,7 +117,7 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     total = np.full(count, n, dtype=np.uint64)
     for k in range(n):
-        total += words[k:k + count] * np.uint64(pow(_RATIO, k + 1, 1 << 64))
+        total += words[k:k + count] * np.uint64(pow(RATIO, k + 1, 1 << 64))
     return mix(total)
 
 
