@@ -35,7 +35,7 @@ from gradebook.llm.tokens import DOWN, PIECE_BYTES, UP, mix, slices, text_bytes
 from gradebook.session import fresh_run_dir
 
 SPAN = 100
-GRAM = 24
+GRAM = 44
 
 _BYTES = mix(np.arange(1000, 1256, dtype=np.uint64))
 _HIGH = np.uint64((1 << 64) - (1 << 24))
@@ -155,9 +155,10 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
     partly = firsts.join(mixed.select("trigger"), "trigger", "left_semi")
     key = F.col("phrase").bitwiseXOR(F.col("first.id")).bitwiseXOR(F.col("first.start"))
     table = spark.sparkContext.broadcast(marked(partly.select(key.alias("key")), "key"))
-    suffixes = written(spark, texts.mapInArrow(_suffix_rows(table), "id long, digest long, start long, suffix long"), f"{work}/suffixes")
-    earliest = (suffixes.groupBy("suffix").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("copies"))
-                .filter("copies > 1").select("suffix", "first"))
+    # Dealt out once by suffix; the aggregate and the join both read that one shuffle.
+    suffixes = texts.mapInArrow(_suffix_rows(table), "id long, digest long, start long, suffix long").repartition("suffix")
+    earliest = (suffixes.groupBy("suffix").agg(F.min(F.struct("id", "start", "digest")).alias("first"), F.count(F.lit(1)).alias("copies"))
+                .filter("copies > 1").select("suffix", F.struct("first.id", "first.start").alias("first")))
     partial = (suffixes.join(earliest, "suffix").filter(F.struct("id", "start") > F.col("first"))
                .select("id", "digest", "start", F.lit(1).cast("long").alias("count")))
     return again.union(partial).groupBy("id", "digest").agg(F.collect_set(F.struct("start", "count")).alias("spans"))
@@ -179,7 +180,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("digest"),
                         text.alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
-    spans = repeated_spans(texts.drop("doc_id"), fresh_run_dir(spark, "repeats"))
+    work = fresh_run_dir(spark, "repeats")
+    spans = written(spark, repeated_spans(texts.drop("doc_id"), work), f"{work}/spans")
+    touched = spark.sparkContext.broadcast(marked(spans, "digest"))
+
+    def with_mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mark = are_marked(touched.value, batch.column("digest").to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mark)], names=[*batch.schema.names, "touched"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +205,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     [part.column("doc_id"), pa.array(kept, pa.binary()), pa.array(sizes),
                      pa.array(sizes - np.array([len(k) for k in kept], dtype=np.int64)), pa.array(runs, pa.int64())],
                     names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
-    return (texts.join(spans, ["id", "digest"], "left").select("doc_id", "text", "spans")
+    # Only texts that may have repeats meet their spans in a shuffle.
+    split = texts.mapInArrow(with_mark, "id long, digest long, text string, doc_id long, touched boolean")
+    columns = ["doc_id", "text", "spans"]
+    untouched = split.filter("not touched").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return (split.filter("touched").join(spans, ["id", "digest"], "left").select(columns).union(untouched.select(columns))
             .mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
