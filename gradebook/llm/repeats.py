@@ -42,7 +42,10 @@ _HIGH = np.uint64((1 << 64) - (1 << 24))
 
 
 class Phrases(NamedTuple):
-    """Runs of stretches with one trigger: row, first start in the row, number of starts, hashes; and what hashes stretches."""
+    """Runs of stretches with one trigger: row, first start in the row, number of starts, hashes; and what hashes stretches.
+
+    The upper half of a phrase's hash is that of its trigger.
+    """
     row: np.ndarray
     start: np.ndarray
     count: np.ndarray
@@ -85,8 +88,9 @@ def parse(data: np.ndarray, at: np.ndarray) -> Phrases:
     last = np.flatnonzero(last)
     anchor = (1 << 24) - 1 - (least[first] & ~_HIGH).astype(np.int64)
     row = np.searchsorted(at, first, side="right") - 1
-    return Phrases(row, first - at[row], last - first + 1, grams[anchor].view(np.int64),
-                   _hash(sums, first, last + SPAN).view(np.int64), first, sums)
+    trigger = grams[anchor].view(np.int64)
+    phrase = (trigger >> 32 << 32) | (_hash(sums, first, last + SPAN) >> np.uint64(32)).view(np.int64)
+    return Phrases(row, first - at[row], last - first + 1, trigger, phrase, first, sums)
 
 
 def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int, Phrases]]:
@@ -115,27 +119,27 @@ def _phrase_rows(shared):
                 keep = np.flatnonzero(are_marked(shared.value, found.trigger))
                 rows = pa.array(found.row[keep])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(rows), part.column("digest").take(rows), pa.array(found.start[keep] + begin),
-                     pa.array(found.count[keep]), pa.array(found.trigger[keep]), pa.array(found.phrase[keep])],
-                    names=["id", "digest", "start", "count", "trigger", "phrase"])
+                    [part.column("id").take(rows), part.column("digest").take(rows), pa.array(found.phrase[keep]),
+                     pa.array(found.start[keep] + begin), pa.array(found.count[keep])], names=["id", "digest", "phrase", "start", "count"])
     return run
 
 
-def _suffix_rows(shared):
-    """Hashes of all stretches of the marked phrases."""
+def _suffix_rows(mixed, first_copies):
+    """Hashes of all stretches of phrases that share a trigger with others, from the first copy of each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, begin, found in _parsed(batch):
                 ids = part.column("id").to_numpy()[found.row]
-                keep = np.flatnonzero(are_marked(shared.value, found.phrase ^ ids ^ (found.start + begin)))
+                keep = np.flatnonzero(are_marked(mixed.value, found.phrase >> 32))
+                keep = keep[are_marked(first_copies.value, (found.phrase ^ ids ^ (found.start + begin))[keep])]
                 counts = found.count[keep]
                 step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 place = np.repeat(found.place[keep], counts) + step
                 rows = pa.array(np.repeat(found.row[keep], counts))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(rows), part.column("digest").take(rows),
-                     pa.array(np.repeat(found.start[keep], counts) + step + begin),
-                     pa.array(_hash(found.sums, place, place + SPAN).view(np.int64))], names=["id", "digest", "start", "suffix"])
+                     pa.array(_hash(found.sums, place, place + SPAN).view(np.int64)),
+                     pa.array(np.repeat(found.start[keep], counts) + step + begin)], names=["id", "digest", "suffix", "start"])
     return run
 
 
@@ -145,18 +149,19 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
     seen = texts.select("text").mapInArrow(_triggers, "trigger long").groupBy("trigger").count().filter("count > 1")
     table = spark.sparkContext.broadcast(marked(seen, "trigger"))
     phrases = written(spark, texts.mapInArrow(
-        _phrase_rows(table), "id long, digest long, start long, count long, trigger long, phrase long"), f"{work}/phrases")
-    firsts = written(spark, phrases.groupBy("trigger", "phrase").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("copies")),
+        _phrase_rows(table), "id long, digest long, phrase long, start long, count long"), f"{work}/phrases")
+    firsts = written(spark, phrases.groupBy("phrase").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("copies")),
                      f"{work}/dictionary")
-    again = (phrases.join(firsts.filter("copies > 1").select("trigger", "phrase", "first"), ["trigger", "phrase"])
+    again = (phrases.join(firsts.filter("copies > 1").select("phrase", "first"), "phrase")
              .filter(F.struct("id", "start") > F.col("first")).select("id", "digest", "start", "count"))
 
-    mixed = firsts.groupBy("trigger").agg(F.min("phrase").alias("low"), F.max("phrase").alias("high")).filter("low < high")
-    partly = firsts.join(mixed.select("trigger"), "trigger", "left_semi")
+    by_trigger = firsts.withColumn("trigger", F.shiftright("phrase", 32))
+    mixed = by_trigger.groupBy("trigger").agg(F.min("phrase").alias("low"), F.max("phrase").alias("high")).filter("low < high").select("trigger")
     key = F.col("phrase").bitwiseXOR(F.col("first.id")).bitwiseXOR(F.col("first.start"))
-    table = spark.sparkContext.broadcast(marked(partly.select(key.alias("key")), "key"))
+    first_copies = by_trigger.join(mixed, "trigger", "left_semi").select(key.alias("key"))
+    tables = [spark.sparkContext.broadcast(t) for t in (marked(mixed, "trigger"), marked(first_copies, "key"))]
     # Dealt out once by suffix; the aggregate and the join both read that one shuffle.
-    suffixes = texts.mapInArrow(_suffix_rows(table), "id long, digest long, start long, suffix long").repartition("suffix")
+    suffixes = texts.mapInArrow(_suffix_rows(*tables), "id long, digest long, suffix long, start long").repartition("suffix")
     earliest = (suffixes.groupBy("suffix").agg(F.min(F.struct("id", "start", "digest")).alias("first"), F.count(F.lit(1)).alias("copies"))
                 .filter("copies > 1").select("suffix", F.struct("first.id", "first.start").alias("first")))
     partial = (suffixes.join(earliest, "suffix").filter(F.struct("id", "start") > F.col("first"))
