@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PACKABLE = r"^[0-9A-Z]{1,11}$"
+_PACKABLE = r"^[0-9A-Z]{1,11}\z"
 
 
 def natural_key_id(value: Column) -> Column:

@@ -253,15 +253,6 @@ def _enrollment_counts_by_key(fact_enrollment: DataFrame, scale) -> DataFrame:
     return grade_counts(keyed, ["course_key", "term_key"], scale)
 
 
-def course_pass_from_counts(fact_course_term: DataFrame, scale=None) -> DataFrame:
-    """Pass and fail counts per course and term from the grade counts of fact_course_term."""
-    scale = scale or GRADE_SCALE
-    passed = sum((F.col(f"n_{g.lower()}") for g, _ in scale if g not in FAILING_GRADES), F.lit(0))
-    failed = sum((F.col(f"n_{g.lower()}") for g, _ in scale if g in FAILING_GRADES), F.lit(0))
-    return fact_course_term.select("course_key", "term_key", passed.cast("long").alias("passed"),
-                                   failed.cast("long").alias("failed"))
-
-
 def _course_term_tables(counts: DataFrame, scale):
     stats = course_term_statistics(counts, ["course_key", "term_key"], scale)
     count_cols = grade_count_columns(scale)

@@ -1,29 +1,31 @@
 """Versioned warehouse storage and the batch-by-batch load of the record log.
 
-Parquet has no MERGE and no primary key, so the warehouse is kept as
-versions: applying a load whose last batch is ``v`` reads the latest
-committed version, merges the load into it and writes version ``v``:
+Parquet has no MERGE and no primary key, so the warehouse is kept as numbered
+versions, each written by one load:
 
     <root>/dim_grade/                     the grade scale, seeded once
-    <root>/v=<v>/<table>/                 six tables, rewritten per version
+    <root>/v=<v>/<table>/                 seven tables, rewritten per version
     <root>/fact_enrollment/version=<v>/   enrollments first added by version v
+    <root>/log/<headers|courses>/version=<v>/  the documents that version v took in
     <root>/commits/version=<v>/           one row, written after all tables
 
-fact_course_pass is read from the grade counts of fact_course_term.
-
-A version becomes visible only when its commit row exists.  Batches at or
-below the latest committed version are already loaded, so loading them
-again changes nothing; a load that failed half-way is simply written again.
-Every version is read back from storage, so lineage never grows with the
-number of batches.  A warehouse root has one writer at a time (one load
-job or one stream); readers may run alongside.
+What is new is decided per document, by (batch_id, doc_id): a document loaded
+before is skipped, any other is taken in, however late it comes.  Documents
+that come after all stored ones are merged into the latest version.  If one
+belongs before a stored document, the version is built again from the log, so
+that first-wins and last-wins fields are those of a load in arrival order.
+
+A version becomes visible only when its commit row exists.  The next load
+takes the next number after the last commit, so it overwrites whatever a
+failed load left.  Every version is read back from storage, so lineage never
+grows with the number of loads.  A warehouse root has one writer at a time
+(one load job or one stream); readers may run alongside.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +34,14 @@ from pyspark.sql import types as T
 from gradebook import schemas
 from gradebook.functions.grades import GRADE_SCALE
 from gradebook.operators.warehouse import (
-    Warehouse, accepted_records, course_pass_from_counts, derive_load, empty_warehouse,
+    Warehouse, accepted_records, derive_load, empty_warehouse,
 )
 
-# Tables rewritten per version.  dim_grade is seeded once; fact_course_pass
-# is read from the grade counts kept in fact_course_term; enrollments are
+# Tables rewritten per version.  dim_grade is seeded once; enrollments are
 # stored by the version that added them.
-VERSIONED_TABLES = ["dim_student", "dim_course", "dim_term", "fact_student_term", "fact_course_term",
-                    "fact_course_pass_delivered"]
+VERSIONED_TABLES = ["dim_student", "dim_course", "dim_term", "fact_course_pass", "fact_student_term",
+                    "fact_course_term", "fact_course_pass_delivered"]
+DOCUMENT = ["batch_id", "doc_id"]
 
 
 # Table writes of one version submitted at the same time.
@@ -60,21 +62,25 @@ class WarehouseStore:
             self._table_schemas = {name: df.schema for name, df in tables.items()}
         return self._table_schemas
 
-    def latest_version(self) -> int | None:
-        if getattr(self, "_latest", None) is not None:
-            return self._latest
-        try:
-            commits = self.spark.read.schema("committed_at timestamp, version int").parquet(
-                f"{self.root}/commits")
-            self._latest = commits.agg(F.max("version")).first()[0]
-        except AnalysisException:
-            self._latest = None
+    def _last_commit(self) -> tuple[int | None, int]:
+        """The latest committed version, and the version from which its enrollments count."""
+        if getattr(self, "_latest", None) is None:
+            try:
+                commits = self.spark.read.schema("committed_at timestamp, since int, version int").parquet(f"{self.root}/commits")
+                last = commits.agg(F.max(F.struct("version", "since")).alias("last")).first()["last"]
+            except AnalysisException:
+                last = None
+            if last is None:
+                return None, 0
+            self._latest = (last["version"], last["since"])
         return self._latest
 
-    def read(self, version: int | None = None) -> Warehouse:
-        """The warehouse as of a committed version (default: the latest)."""
-        if version is None:
-            version = self.latest_version()
+    def latest_version(self) -> int | None:
+        return self._last_commit()[0]
+
+    def read(self) -> Warehouse:
+        """The warehouse as of the latest committed version."""
+        version, since = self._last_commit()
         if version is None:
             return empty_warehouse(self.spark, self.scale)
         schemas_ = self._schemas()
@@ -83,44 +89,56 @@ class WarehouseStore:
         enrollment_schema = T.StructType(schemas_["fact_enrollment"].fields + [T.StructField("version", T.IntegerType())])
         tables["fact_enrollment"] = (self.spark.read.schema(enrollment_schema)
                                      .parquet(f"{self.root}/fact_enrollment")
-                                     .filter(F.col("version") <= version).drop("version"))
+                                     .filter(F.col("version").between(since, version)).drop("version"))
         tables["dim_grade"] = self.spark.read.schema(schemas_["dim_grade"]).parquet(f"{self.root}/dim_grade")
-        tables["fact_course_pass"] = course_pass_from_counts(tables["fact_course_term"], self.scale)
         return Warehouse(**tables)
 
-    def apply(self, headers: DataFrame, courses: DataFrame, last_batch: int | None = None) -> int | None:
-        """Merge the not-yet-loaded batches of a record-log load; return the new version.
+    def _log(self, since_version: int) -> tuple[DataFrame, DataFrame]:
+        """Headers and course rows of all committed loads."""
+        def part(name: str, schema: T.StructType) -> DataFrame:
+            fields = T.StructType([*schema.fields, T.StructField("version", T.IntegerType())])
+            return (self.spark.read.schema(fields).parquet(f"{self.root}/log/{name}")
+                    .filter(F.col("version") <= since_version).drop("version"))
+        return part("headers", schemas.STUDENT_RECORDS), part("courses", schemas.COURSE_RECORDS)
 
-        The load's batches must all come after the ones already loaded;
-        batches already covered by the latest version are skipped.
-        ``last_batch``, when the caller knows it, saves a pass over the load.
-        """
+    def apply(self, headers: DataFrame, courses: DataFrame) -> int | None:
+        """Take in the documents of a record log that are not loaded yet; return the resulting version."""
         base = self.latest_version()
-        if base is not None:
-            headers = headers.filter(F.col("batch_id") > base)
-            courses = courses.filter(F.col("batch_id") > base)
-        if last_batch is None:
-            last_batch = (headers.select("batch_id").unionByName(courses.select("batch_id"))
-                          .agg(F.max("batch_id")).first()[0])
-        if last_batch is None or (base is not None and last_batch <= base):
+        version = 0 if base is None else base + 1
+        headers, courses = headers.select(schemas.STUDENT_RECORDS.names), courses.select(schemas.COURSE_RECORDS.names)
+        last = None
+        if base:
+            old = self._log(base)
+            known = old[0].select(DOCUMENT).union(old[1].select(DOCUMENT)).distinct()
+            unknown = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in DOCUMENT]
+            headers, courses = (df.alias("new").join(known.alias("known"), unknown, "left_anti") for df in (headers, courses))
+            last = known.agg(F.max(F.struct(*DOCUMENT))).first()[0]
+        version = max(version, 1)
+        headers = self._staged(headers, f"log/headers/version={version}")
+        courses = self._staged(courses, f"log/courses/version={version}")
+        first = headers.select(DOCUMENT).union(courses.select(DOCUMENT)).agg(F.min(F.struct(*DOCUMENT))).first()[0]
+        if first is None:
             return base
-        version = int(last_batch)
-        current = self.read(base)
+        in_order = last is None or _arrival(first) > _arrival(last)
+        if not in_order:
+            headers, courses = headers.unionByName(old[0]), courses.unionByName(old[1])
         validation, rows, accepted = accepted_records(headers, courses)
-        # The load's accepted rows feed all nine table writes: keep them
-        # (memory, spilling to disk) instead of re-running validation per table.
-        kept = [rows.persist(StorageLevel.MEMORY_AND_DISK), accepted.persist(StorageLevel.MEMORY_AND_DISK)]
-        try:
-            load = derive_load(validation, kept[0], kept[1], self.scale)
-            later = Warehouse.from_load(self.spark, load, self.scale)
-            merged, added = current.merge_with_additions(later, self.scale)
-            self._write(version, merged, added)
-        finally:
-            for df in kept:
-                df.unpersist()
+        # All table writes read the accepted rows from storage instead of validating again.
+        rows = self._staged(rows, f"v={version}/accepted_rows")
+        accepted = self._staged(accepted, f"v={version}/accepted_headers")
+        later = Warehouse.from_load(self.spark, derive_load(validation, rows, accepted, self.scale), self.scale)
+        if in_order:
+            merged, added = self.read().merge_with_additions(later, self.scale)
+            self._write(version, merged, added, self._last_commit()[1])
+        else:
+            self._write(version, later, later.fact_enrollment, version)
         return version
 
-    def _write(self, version: int, wh: Warehouse, added_enrollments: DataFrame) -> None:
+    def _staged(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.root}/{path}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{path}")
+
+    def _write(self, version: int, wh: Warehouse, added_enrollments: DataFrame, since: int = 0) -> None:
         """Write a version's tables, then its commit row.
 
         The table writes are independent Spark jobs; they are submitted
@@ -135,13 +153,13 @@ class WarehouseStore:
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
             for done in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in writes]:
                 done.result()
-        (self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
+        (self.spark.range(1).select(F.current_timestamp().alias("committed_at"), F.lit(since).alias("since"))
          .write.mode("overwrite").parquet(f"{self.root}/commits/version={version}"))
-        self._latest = version
+        self._latest = (version, since)
 
-    def table_sizes(self, version: int | None = None) -> DataFrame:
-        """table_name, n_rows of the eight warehouse tables at a version."""
-        tables = self.read(version).tables()
+    def table_sizes(self) -> DataFrame:
+        """table_name, n_rows of the eight warehouse tables."""
+        tables = self.read().tables()
         parts = [tables[name].agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
                  .select(F.lit(name).alias("table_name"), "n_rows")
                  for name in schemas.WAREHOUSE_TABLES]
@@ -151,6 +169,11 @@ class WarehouseStore:
         return out
 
 
+def _arrival(document) -> tuple:
+    """Arrival order of a document as Spark sorts it: nulls first."""
+    return tuple((value is not None, value if value is not None else 0) for value in document)
+
+
 def create_warehouse(spark: SparkSession, root: str, scale=None) -> WarehouseStore:
     """Create an empty warehouse (version 0, grade scale seeded) unless one exists."""
     store = WarehouseStore(spark, root, scale)
@@ -174,5 +197,5 @@ def incremental_load(spark: SparkSession, headers: DataFrame, courses: DataFrame
     """
     store = WarehouseStore(spark, root)
     for b in batch_ids(headers, courses):
-        store.apply(headers.filter(F.col("batch_id") == b), courses.filter(F.col("batch_id") == b), b)
+        store.apply(headers.filter(F.col("batch_id") == b), courses.filter(F.col("batch_id") == b))
     return store.table_sizes()

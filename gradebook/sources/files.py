@@ -39,7 +39,8 @@ def read_folder(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     """List a real folder of transcripts as one load batch of file versions.
 
     Only direct children whose names end in .pdf (any case) are listed.
-    Spark's file listing skips names starting with '.' or '_'.
+    Spark's file listing skips names starting with '.' or '_'.  Paths are
+    given as ``<folder name>/<file name>``, the form that a scan expects.
     """
     # The glob names the direct children; listing the folder itself would
     # also descend into subfolders.  A missing folder is an empty load.
@@ -47,8 +48,9 @@ def read_folder(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
         files = spark.read.format("binaryFile").load(folder.rstrip("/") + "/*.[pP][dD][fF]")
     except AnalysisException:
         return spark.createDataFrame([], schemas.TRANSCRIPT_FILES)
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
     return files.select(
-        F.col("path"),
+        F.concat(F.lit(f"{name}/"), F.element_at(F.split("path", "/"), -1)).alias("path"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length"),

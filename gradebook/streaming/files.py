@@ -3,12 +3,10 @@
 Each new file version arrives as a row of the file table (path, batch_id,
 content, ...).  A checkpointed file stream hands new rows to
 ``foreachBatch``; each micro-batch is parsed into the record log and merged
-into the versioned warehouse.  Both steps are idempotent per load batch:
-a micro-batch replayed after a failure rewrites the same record-log
-partitions and finds its batches already committed in the warehouse.
-How load batches are grouped into triggers does not change the result,
-as long as each load batch arrives whole (one delivery of its files): a
-batch already committed is never reopened by later files carrying its id.
+into the versioned warehouse.  A micro-batch replayed after a failure
+rewrites its own part of the record log, and the warehouse skips documents it
+has.  The files of a load batch may arrive in any number of triggers and in
+any order; the result is that of one load.
 """
 
 from __future__ import annotations
@@ -35,8 +33,8 @@ def incremental_stream(spark: SparkSession, source: str, work_root: str,
     log_root = f"{root}/record_log"
 
     def load(micro_batch: DataFrame, epoch_id: int) -> None:
-        etl.write_record_log(spark, micro_batch, log_root, folder, decoder)
-        headers, courses = etl.read_record_log(spark, log_root)
+        etl.write_record_log(spark, micro_batch, log_root, folder, decoder, epoch_id)
+        headers, courses = etl.read_record_log(spark, log_root, epoch_id)
         store.apply(headers, courses)
 
     reader = spark.readStream.schema(schemas.TRANSCRIPT_FILES)
@@ -48,5 +46,4 @@ def incremental_stream(spark: SparkSession, source: str, work_root: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return (spark.read.schema("processed bigint, failed bigint, batch_id bigint")
-            .parquet(f"{log_root}/load_summary").select("batch_id", "processed", "failed"))
+    return etl.read_summary(spark, log_root)

@@ -23,14 +23,13 @@ from gradebook.streaming.files import _stream_path
 def records_stream_load(spark: SparkSession, student_path: str, course_path: str, work_root: str) -> DataFrame:
     root = work_root.rstrip("/")
     store = WarehouseStore(spark, f"{root}/warehouse")
-    headers_all = read_student_records(spark, student_path)
-    courses_all = read_course_records(spark, course_path)
-
     def load(arrivals: DataFrame, epoch_id: int) -> None:
         arrived = [r[0] for r in arrivals.select("batch_id").distinct().orderBy("batch_id").collect()]
+        # Listed here, the tables hold every file whose arrival the stream has seen.
+        headers_all, courses_all = read_student_records(spark, student_path), read_course_records(spark, course_path)
         for b in arrived:
             store.apply(headers_all.filter(F.col("batch_id") == b),
-                        courses_all.filter(F.col("batch_id") == b), b)
+                        courses_all.filter(F.col("batch_id") == b))
 
     heads = spark.readStream.schema(schemas.STUDENT_RECORDS).parquet(_stream_path(student_path))
     rows = spark.readStream.schema(schemas.COURSE_RECORDS).parquet(_stream_path(course_path))

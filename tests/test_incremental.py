@@ -12,7 +12,7 @@ from conftest import data_dir
 from gradebook.plans import etl
 from gradebook.plans.incremental import WarehouseStore, batch_ids
 from gradebook.session import shared_work_root
-from gradebook.sources.files import read_transcript_files
+from gradebook.sources.files import read_folder, read_transcript_files
 from gradebook.sources.records import read_record_log
 from gradebook.streaming.files import incremental_stream
 from gradebook.streaming.records import records_stream_load
@@ -47,8 +47,9 @@ def test_batches_one_by_one_equal_one_load_and_replay_changes_nothing(spark, rec
         if b > half:
             stepwise.apply(headers.filter(F.col("batch_id") == b), courses.filter(F.col("batch_id") == b))
     # Loading an already loaded batch again is a no-op.
+    version = stepwise.latest_version()
     assert stepwise.apply(headers.filter(F.col("batch_id") == ids[0]),
-                          courses.filter(F.col("batch_id") == ids[0])) == ids[-1]
+                          courses.filter(F.col("batch_id") == ids[0])) == version
     assert _contents(once.read()) == _contents(stepwise.read())
 
 
@@ -93,3 +94,43 @@ def test_record_stream_equals_batch_by_batch_load(spark, records):
                                            f"{folder}/course_records.parquet", work))
     assert same_bag(again, got)
     assert _contents(WarehouseStore(spark, f"{work}/warehouse").read()) == _contents(once.read())
+
+
+def test_late_batch_after_a_failed_load_equals_one_load(spark, records, monkeypatch):
+    headers, courses = (df.filter("batch_id <= 4") for df in records)
+    once = WarehouseStore(spark, _fresh(spark, "once"))
+    once.apply(headers, courses)
+    root = _fresh(spark, "late")
+    late = F.col("batch_id") == 2
+    WarehouseStore(spark, root).apply(headers.filter("batch_id = 1"), courses.filter("batch_id = 1"))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+    broken = WarehouseStore(spark, root)
+    monkeypatch.setattr(broken, "_write", stop)
+    with pytest.raises(RuntimeError):
+        broken.apply(headers.filter("batch_id = 3"), courses.filter("batch_id = 3"))
+    WarehouseStore(spark, root).apply(headers.filter(~late), courses.filter(~late))
+    WarehouseStore(spark, root).apply(headers.filter(late), courses.filter(late))
+    assert _contents(WarehouseStore(spark, root).read()) == _contents(once.read())
+
+
+def test_one_batch_in_two_triggers_and_a_real_folder(spark, tmp_path):
+    files = read_transcript_files(spark, f"{data_dir('sf0.001')}/transcript_files.parquet").filter("batch_id = 1")
+    source, work = _fresh(spark, "source"), _fresh(spark, "stream")
+    half = F.pmod(F.hash("path"), F.lit(2)) == 0
+    files.filter(half).coalesce(1).write.parquet(f"{source}/part=1")
+    incremental_stream(spark, source, work)
+    files.filter(~half).coalesce(1).write.parquet(f"{source}/part=2")
+    got = spark_rows(incremental_stream(spark, source, work))
+    root = _fresh(spark, "batch")
+    assert same_bag(got, spark_rows(etl.transcript_etl(spark, files, root)))
+    assert _contents(WarehouseStore(spark, f"{work}/warehouse").read()) == _contents(WarehouseStore(spark, f"{root}/warehouse").read())
+
+    folder = tmp_path / "source"
+    folder.mkdir()
+    assert etl.transcript_etl(spark, read_folder(spark, str(folder), 1), _fresh(spark, "empty")).count() == 0
+    for i, row in enumerate(files.filter("length > 0 and path like '%.pdf'").limit(3).collect()):
+        (folder / f"{i}.pdf").write_bytes(bytes(row.content))
+    summary = etl.transcript_etl(spark, read_folder(spark, str(folder), 1), _fresh(spark, "folder")).first()
+    assert summary.processed + summary.failed == 3
