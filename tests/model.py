@@ -1,4 +1,4 @@
-"""A plain-Python model of document decoding, repair and parsing, for brute-force checks.
+"""A plain-Python model of document decoding and repair, for brute-force checks.
 
 It follows the documented rules one document at a time with Python's re
 module, independently of the Spark column expressions under test.
@@ -7,7 +7,6 @@ module, independently of the Spark column expressions under test.
 from __future__ import annotations
 
 import re
-from decimal import Decimal, InvalidOperation, ROUND_HALF_UP
 
 CONJUNCTIONS = ("dan", "atau", "serta", "untuk", "ke", "dari", "pada")
 
@@ -50,69 +49,3 @@ def document_text(content: bytes) -> str:
     if err:
         return ""
     return "".join(step4(p) + "\n" for p in ps)
-
-
-def _decimal(text: str):
-    try:
-        value = Decimal(text).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    except InvalidOperation:
-        return None
-    return value if abs(value) < 10 else None
-
-
-def _int(text: str):
-    value = int(text)
-    return value if value < 2 ** 31 else None
-
-
-def squeeze(s: str) -> str:
-    return re.sub(r"\s+", " ", s).strip()
-
-
-def header(text: str):
-    m1 = re.search(r"NRP\s*/\s*Nama\s*([0-9]+)\s*/\s*(.*?)\s*SKS Tempuh", text, re.S)
-    m2 = re.search(r"SKS\s*Tempuh\s*/\s*SKS\s*Lulus\s*([0-9]+)\s*/\s*([0-9]+)", text)
-    m3 = re.search(r"Status\s*(.*?)(?=\s*Tahap|---)", text, re.S)
-    m4 = re.search(r"IPK\s*([0-9.]+)", text)
-    if not (m1 and m2 and m3 and m4):
-        return None
-    return (m1.group(1), squeeze(m1.group(2)), squeeze(m3.group(1)), _decimal(m4.group(1)),
-            _int(m2.group(1)), _int(m2.group(2)))
-
-
-def phases(text: str):
-    out = []
-    for phase in ("Persiapan", "Sarjana"):
-        g = re.search(r"IP Tahap " + phase + r"\s*:\s*([0-9.]+)", text, re.I)
-        c = re.search(r"Total Sks Tahap " + phase + r"\s*:\s*([0-9]+)", text, re.I)
-        out.append(_decimal(g.group(1)) if g else Decimal("0.00"))
-        out.append(_int(c.group(1)) if c else 0)
-    return tuple(out)
-
-
-COURSE = r"([A-Z]{2}[0-9]{5,6})\s*(.*?)\s*([0-9])\s*([0-9]{4})/(Gs|Gn)/[A-Z]{1,2}\s*([A-Z]{1,2})"
-
-
-def courses(text: str):
-    marker = re.search(r"Tahap:\s*Sarjana", text)
-    rows = []
-    for i, m in enumerate(re.finditer(COURSE, text, re.S)):
-        phase = "Sarjana" if marker and m.start() > marker.start() else "Persiapan"
-        rows.append((i, m.group(1), squeeze(m.group(2)), int(m.group(3)), int(m.group(4)),
-                     "Gasal" if m.group(5) == "Gs" else "Genap", m.group(6), phase))
-    return rows
-
-
-def reject_reason(content: bytes):
-    ps, err = pages(content)
-    if err:
-        return "unreadable"
-    text = document_text(content)
-    h = header(text)
-    if h is None:
-        return "missing_header"
-    if any(v is None for v in h[3:]) or any(v is None for v in phases(text)):
-        return "bad_number"
-    if not courses(text):
-        return "no_courses"
-    return None

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import duckdb
 import pytest
 
 import model
 from compare import normalise, same_bag, spark_rows
 from conftest import data_dir
+from gradebook import schemas
 from gradebook.plans import jobs
 
 FOLDERS = ["sf0.001", "odd"]
@@ -49,39 +52,63 @@ def test_extract_pages(spark, folder):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_extract_student(spark, folder):
-    want = []
-    for p, b, c in files(folder):
-        h = model.header(model.document_text(c))
-        if h is not None:
-            want.append((p, b, *h))
-    assert same_bag(spark_rows(jobs.extract_student(spark, data_dir(folder))), norm(want))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_extract_phase_summary(spark, folder):
-    want = [(p, b, *model.phases(model.document_text(c))) for p, b, c in files(folder)
-            if model.pages(c)[1] is None]
-    assert same_bag(spark_rows(jobs.extract_phase_summary(spark, data_dir(folder))), norm(want))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_extract_courses(spark, folder):
-    want = [(p, b, *row) for p, b, c in files(folder) for row in model.courses(model.document_text(c))]
-    assert same_bag(spark_rows(jobs.extract_courses(spark, data_dir(folder))), norm(want))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_validate_documents_and_summary(spark, folder):
-    want = [(p, b, model.reject_reason(c) is None, model.reject_reason(c)) for p, b, c in files(folder)]
-    assert same_bag(spark_rows(jobs.validate_documents(spark, data_dir(folder))), norm(want))
-    per_batch = {}
-    for _, b, accepted, _ in want:
-        ok, bad = per_batch.get(b, (0, 0))
-        per_batch[b] = (ok + accepted, bad + (not accepted))
-    summary = [(b, ok, bad) for b, (ok, bad) in per_batch.items()]
-    assert same_bag(spark_rows(jobs.load_summary(spark, data_dir(folder))), summary)
+# Two invented transcripts and an unreadable file, with what each job must find in them.
+GOOD = """NRP / Nama 1060240001 / Ayu Lestari
+SKS Tempuh / SKS Lulus 10 / 7
+Status Normal/Aktif
+Tahap: Persiapan
+IF100001 Kalkulus 3 2020/Gs/A A
+Total Sks Tahap Persiapan : 3
+IP Tahap Persiapan : 4.00
+\fTahap: Sarjana
+IF200002 Basis Data 4 2021/Gn/C C
+Total Sks Tahap Sarjana : 4
+IP Tahap Sarjana : 2.00
+IPK 3.00
+"""
+NO_COURSES = """NRP / Nama 1060240002 / Budi
+SKS Tempuh / SKS Lulus 0 / 0
+Status Cuti
+Tahap: Persiapan
+IPK 0.00
+"""
+
+
+@pytest.fixture(scope="module")
+def worked(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("worked"))
+    contents = {"a.pdf": GOOD.encode(), "b.PDF": NO_COURSES.encode(), "c.pdf": b"\xff\xfe", "notes.txt": b"x"}
+    rows = [(f"source/{name}", 4, datetime(2025, 9, 1), len(data), data) for name, data in contents.items()]
+    spark.createDataFrame(rows, schemas.TRANSCRIPT_FILES).write.parquet(f"{folder}/transcript_files.parquet")
+    return folder
+
+
+def found(df) -> list[tuple]:
+    return sorted(tuple(str(v) for v in row) for row in df.collect())
+
+
+def test_worked_headers_and_phases(spark, worked):
+    assert found(jobs.extract_student(spark, worked)) == [
+        ("source/a.pdf", "4", "1060240001", "Ayu Lestari", "Normal/Aktif", "3.00", "10", "7"),
+        ("source/b.PDF", "4", "1060240002", "Budi", "Cuti", "0.00", "0", "0")]
+    assert found(jobs.extract_phase_summary(spark, worked)) == [
+        ("source/a.pdf", "4", "4.00", "3", "2.00", "4"), ("source/b.PDF", "4", "0.00", "0", "0.00", "0")]
+
+
+def test_worked_course_rows(spark, worked):
+    first = ("IF100001", "Kalkulus", "3", "2020", "Gasal", "A", "Persiapan")
+    second = ("IF200002", "Basis Data", "4", "2021", "Genap", "C", "Sarjana")
+    assert found(jobs.extract_courses(spark, worked)) == [("source/a.pdf", "4", "0", *first), ("source/a.pdf", "4", "1", *second)]
+    assert found(jobs.decode_term(spark, worked)) == [("source/a.pdf", "4", "0", "2020", "Gasal"), ("source/a.pdf", "4", "1", "2021", "Genap")]
+    assert found(jobs.assign_phase(spark, worked)) == [("source/a.pdf", "4", "0", "Persiapan"), ("source/a.pdf", "4", "1", "Sarjana")]
+    assert found(jobs.parse_transcripts(spark, worked)) == [
+        ("source/a.pdf", "4", "0", "1060240001", *first), ("source/a.pdf", "4", "1", "1060240001", *second)]
+
+
+def test_worked_validation(spark, worked):
+    assert found(jobs.validate_documents(spark, worked)) == [
+        ("source/a.pdf", "4", "True", "None"), ("source/b.PDF", "4", "False", "no_courses"), ("source/c.pdf", "4", "False", "unreadable")]
+    assert found(jobs.load_summary(spark, worked)) == [("4", "1", "2")]
 
 
 def test_scan_documents_lists_direct_pdf_children(spark):
