@@ -11,14 +11,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradebook.llm.frames import shuffles_freed
+
 LOG2 = 26
 
 
 def marked(hashes: DataFrame, column: str) -> np.ndarray:
     """The 8 MiB table of the values of a bigint column."""
     place = F.pmod(column, F.lit(1 << LOG2)) + 1
-    rows = (hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    buckets = (hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    with shuffles_freed(hashes.sparkSession):
+        rows = buckets.collect()
     table = np.zeros(1 << LOG2 - 3, dtype=np.uint8)
     for row in rows:
         start = (row.bucket - 1) * len(row.bits)
