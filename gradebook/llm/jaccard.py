@@ -36,13 +36,14 @@ from pyspark.sql import types as T
 
 from gradebook.llm.components import connected_components
 from gradebook.llm.frames import free_name, written
-from gradebook.llm.marks import are_marked, marked
+from gradebook.llm.marks import are_marked, marked, where_marked
 from gradebook.llm.tokens import SPACED, mix, ngram_hashes, slices, text_bytes, word_hashes
 from gradebook.session import fresh_run_dir
 
 SLOTS_LOG2 = 20
 BLOCKS = 16
 SKETCH = ["s0", "s1", "s2", "s3"]
+NO_ID = 1 << 62
 
 
 def _sets(batch: pa.RecordBatch, text: str, n: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -118,21 +119,25 @@ def _prefixes(text: str, n: int, percent: int, ranks):
     return run
 
 
-def _full_sets(text: str, n: int, marks):
-    """The sets of marked nodes, each once per task; a few others may pass the marks too."""
+def _full_sets(text: str, n: int, left, right):
+    """The sets of nodes marked as left or right side of a pair, from the first row of each; a few others may pass too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, seen = marks.value, set()
+        seen = set()
         for batch in batches:
-            for _, sets in _sets(batch, text, n):
-                nodes, grams = [], []
-                ids = np.array([_set_id(s) for s in sets], dtype=np.int64)
-                for s, node, wanted in zip(sets, ids.tolist(), are_marked(table, ids), strict=True):
-                    if wanted and node not in seen:
-                        seen.add(node)
-                        nodes.append(node)
-                        grams.append(s.view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(grams, pa.list_(pa.int64()))],
-                                                 names=["node", "grams"])
+            for part, sets in _sets(batch, text, n):
+                nodes = np.array([_set_id(s) for s in sets], dtype=np.int64)
+                rows = part.column("doc_id")
+                ids = np.where(rows.is_null(), NO_ID + (nodes & (NO_ID // 2 - 1)), rows.fill_null(0).to_numpy())
+                is_left, is_right = (are_marked(side.value, nodes ^ ids) for side in (left, right))
+                found = []
+                for i in np.flatnonzero(is_left | is_right):
+                    entry = nodes[i], is_left[i], is_right[i]
+                    if entry not in seen:
+                        seen.add(entry)
+                        found.append(i)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes[found]), pa.array(is_left[found]), pa.array(is_right[found]),
+                     pa.array([sets[i].view(np.int64) for i in found], pa.list_(pa.int64()))], names=["node", "left", "right", "grams"])
     return run
 
 
@@ -155,13 +160,20 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & (differing <= n1 + n2 - 2 * needed))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
+def _verified(pairs: DataFrame, source: DataFrame, n: int, percent: int, nodes: DataFrame, work: str) -> DataFrame:
+    """The pairs whose full sets are similar enough; only sets that occur in a pair are shuffled."""
+    spark = pairs.sparkSession
+    key = F.col("node").bitwiseXOR(F.col("first_id")).alias("key")
+    sides = [spark.sparkContext.broadcast(marked(nodes.join(pairs.select(F.col(s).alias("node")), "node", "left_semi").select(key), "key"))
+             for s in ("a", "b")]
+    sets = written(spark, source.mapInArrow(
+        _full_sets(source.columns[1], n, *sides), "node long, left boolean, right boolean, grams array<long>"), f"{work}-sets")
+    left = sets.filter("left").select(F.col("node").alias("a"), F.col("grams").alias("x"))
+    right = sets.filter("right").select(F.col("node").alias("b"), F.col("grams").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .filter(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b"))
+    similar = (pairs.join(right, "b").join(left, "a")
+               .filter(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b").distinct())
+    return written(spark, similar, f"{work}-links")
 
 
 @dataclass
@@ -173,14 +185,14 @@ class Groups:
 
 def _row_id(node: str = "node") -> Column:
     """The document id; rows without one get a large number from their text."""
-    return F.coalesce("doc_id", F.lit(1 << 62) + F.col(node).bitwiseAND(F.lit((1 << 61) - 1)))
+    return F.coalesce("doc_id", F.lit(NO_ID) + F.col(node).bitwiseAND(F.lit(NO_ID // 2 - 1)))
 
 
 def near_duplicate_groups(docs: DataFrame, n: int, percent: int, text: str = "text") -> Groups:
     """Link texts whose n-gram sets have a Jaccard similarity of ``percent`` / 100 or more."""
     spark = docs.sparkSession
     work = fresh_run_dir(spark, "jaccard")
-    source = docs.select("doc_id", text)
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
     longs = ", ".join(f"{s} long" for s in SKETCH)
     rows = written(spark, source.mapInArrow(
         _summaries(text, n), f"doc_id long, n long, node long, {longs}, block int, counts binary"), f"{work}/sets")
@@ -188,28 +200,24 @@ def near_duplicate_groups(docs: DataFrame, n: int, percent: int, text: str = "te
              .mapInArrow(_add_up, "block int, ranks binary").collect())
     shared_ranks = spark.sparkContext.broadcast(b"".join(bytes(r.ranks) for r in sorted(ranks)))
     documents = rows.filter("block is null").select("doc_id", "n", "node", *SKETCH)
-    nodes = documents.filter("n > 0").groupBy("node").agg(
-        F.min(_row_id()).alias("first_id"), *(F.min(s).alias(s) for s in SKETCH))
+    nodes = written(spark, documents.filter("n > 0").groupBy("node").agg(
+        F.min(_row_id()).alias("first_id"), *(F.min(s).alias(s) for s in SKETCH)), f"{work}/nodes")
 
     prefixes = written(spark, source.select(text).mapInArrow(
         _prefixes(text, n, percent, shared_ranks), "gram long, node long, n long, place int"), f"{work}/prefixes")
-    shared = prefixes.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    entries = written(spark, prefixes.join(shared.select("gram"), "gram").distinct()
+    shared = written(spark, prefixes.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                     .filter("low < high").select("gram"), f"{work}/shared")
+    entries = written(spark, where_marked(prefixes, "gram", shared).join(shared, "gram").distinct()
                       .join(nodes.select("node", *SKETCH), "node"), f"{work}/entries")
     other = entries.alias("y")
     linked = (F.col("x.gram") == F.col("y.gram")) & _may_link("x", "y", percent)
     active = written(spark, entries.alias("x").join(other, linked & (F.col("x.node") != F.col("y.node")), "left_semi"),
                      f"{work}/active")
-    compared = active.select("node").distinct()
-    marks = spark.sparkContext.broadcast(marked(compared, "node"))
-    sets = written(spark, source.select(text).mapInArrow(_full_sets(text, n, marks), "node long, grams array<long>")
-                   .join(compared, "node", "left_semi").dropDuplicates(["node"]), f"{work}/full")
-
     hubs = active.groupBy("gram").agg(F.min(F.struct("node", "n", "place", *SKETCH)).alias("hub")).select("gram", "hub.*")
     pairs = (active.alias("x").join(hubs.alias("y"), linked & (F.col("x.node") > F.col("y.node")))
              .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct())
     tried = written(spark, pairs, f"{work}/hub-pairs")
-    links = written(spark, _verified(tried, sets, percent), f"{work}/hub-links")
+    links = _verified(tried, source, n, percent, nodes, f"{work}/hub")
     joined = connected_components(spark, links, f"{work}/hub-components")
 
     placed = (active.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -218,7 +226,8 @@ def near_duplicate_groups(docs: DataFrame, n: int, percent: int, text: str = "te
     rest = (placed.alias("x").join(placed.alias("y"), linked & (F.col("x.node") < F.col("y.node"))
                                    & (F.col("x.component") != F.col("y.component")))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
-    links = links.union(written(spark, _verified(rest, sets, percent), f"{work}/links"))
+    rest = written(spark, rest, f"{work}/other-pairs")
+    links = links.union(_verified(rest, source, n, percent, nodes, f"{work}/other"))
     joined = connected_components(spark, links, f"{work}/components")
 
     members = nodes.select("node", "first_id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -233,7 +242,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     found = near_duplicate_groups(docs, n, percent)
     return (found.documents.join(found.groups, "node", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
-                    F.when((F.col("n") > 0) & (F.col("component_id") < F.lit(1 << 62)), F.col("component_id"))
+                    F.when((F.col("n") > 0) & (F.col("component_id") < F.lit(NO_ID)), F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 

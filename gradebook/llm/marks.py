@@ -7,7 +7,10 @@ outgrow the table, more rows pass, and none is lost.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +37,13 @@ def are_marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each bigint's place is set."""
     place = hashes.view(np.int64) & ((1 << LOG2) - 1)
     return (table[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def where_marked(rows: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
+    """The rows whose bigint ``column`` may be among ``hashes``, picked before any shuffle."""
+    table = rows.sparkSession.sparkContext.broadcast(marked(hashes, column))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(are_marked(table.value, batch.column(column).to_numpy())))
+    return rows.mapInArrow(run, rows.schema)
