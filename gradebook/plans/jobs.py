@@ -318,3 +318,7 @@ def printed_gpa_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rejects_by_reason(_load(spark, folder))
+
+
+def late_printouts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_printouts(_load(spark, folder))

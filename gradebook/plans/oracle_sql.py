@@ -272,13 +272,13 @@ _PCT5 = _ratio("passed * 100", "passed + failed", 5, 8)
 
 COURSE_PASS_RATES_SQL = _with(f"""
 SELECT course_name, year, semester, passed, failed, {_PCT5} AS pass_pct
-FROM CT JOIN C USING (course_code) ORDER BY pass_pct DESC, course_name, year, semester""")
+FROM CT JOIN C USING (course_code) ORDER BY pass_pct DESC, course_name, year, semester, course_code""")
 
 
 def _pass_trend(name: str) -> str:
     return _with(f"""
 SELECT year, semester, {_PCT5} AS pass_pct FROM CT JOIN C USING (course_code)
-WHERE {_loose('course_name')} = {_loose(repr(name))} ORDER BY year, semester""")
+WHERE {_loose('course_name')} = {_loose(repr(name))} ORDER BY year, semester, course_code""")
 
 
 PASS_TREND_DB_ADMIN_SQL = _pass_trend("Administrasi Basis Data")
@@ -305,7 +305,7 @@ def _grade_history(name: str) -> str:
     return _with(f"""
 SELECT course_name, n_a, n_ab, n_b, n_bc, n_c, n_d, n_e, year, semester
 FROM CT JOIN C USING (course_code) WHERE {_loose('course_name')} = {_loose(repr(name))}
-ORDER BY year DESC, semester DESC""")
+ORDER BY year DESC, semester DESC, course_code""")
 
 
 GRADE_HISTORY_DB_ADMIN_SQL = _grade_history("Administrasi Basis Data")
@@ -371,6 +371,18 @@ REJECTS_BY_REASON_SQL = _with("""
 SELECT batch_id, reject_reason, count(*) AS n_documents FROM validation
 WHERE reject_reason IS NOT NULL GROUP BY batch_id, reject_reason""")
 
+_LAST_TERMS = """(
+  SELECT h.batch_id, h.doc_id, h.student_no, max(r.year * 10 + CASE r.semester WHEN 'Gasal' THEN 1 ELSE 2 END) AS last
+  FROM heads h JOIN rows_ r USING (batch_id, doc_id) GROUP BY h.batch_id, h.doc_id, h.student_no)"""
+
+LATE_PRINTOUTS_SQL = _with(f"""
+SELECT d.batch_id, d.doc_id, d.student_no,
+       d.last // 10 AS last_year, CASE d.last % 10 WHEN 1 THEN 'Gasal' ELSE 'Genap' END AS last_semester,
+       max(e.last) // 10 AS stored_year, CASE max(e.last) % 10 WHEN 1 THEN 'Gasal' ELSE 'Genap' END AS stored_semester
+FROM {_LAST_TERMS} d JOIN {_LAST_TERMS} e
+  ON e.student_no = d.student_no AND (e.batch_id < d.batch_id OR e.batch_id = d.batch_id AND e.doc_id < d.doc_id)
+GROUP BY d.batch_id, d.doc_id, d.student_no, d.last HAVING d.last < max(e.last)""")
+
 SCAN_DOCUMENTS_SQL = """
 SELECT path, batch_id, modified_at, length FROM transcript_files
 WHERE starts_with(path, 'source/') AND position('/' IN substring(path, 8)) = 0
@@ -431,4 +443,5 @@ ORACLE_SQL = {
     "grade_corrections": GRADE_CORRECTIONS_SQL,
     "printed_gpa_check": PRINTED_GPA_CHECK_SQL,
     "rejects_by_reason": REJECTS_BY_REASON_SQL,
+    "late_printouts": LATE_PRINTOUTS_SQL,
 }

@@ -9,11 +9,13 @@
   the GPA computed from the course rows of the same document.
 * rejects_by_reason: documents of the record log turned away, per batch and
   reason.
+* late_printouts: documents that end before a term already on record for the
+  student, such as an old printout handed in after a newer one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradebook.functions.grades import grade_weight_hundredths, is_known_grade, rounded_ratio
@@ -59,3 +61,19 @@ def rejects_by_reason(load: RecordLoad) -> DataFrame:
     return (load.validation.filter(~F.col("accepted"))
             .groupBy("batch_id", "reject_reason")
             .agg(F.count(F.lit(1)).alias("n_documents")))
+
+
+def late_printouts(load: RecordLoad) -> DataFrame:
+    """Accepted documents whose last term is older than the latest term of the student's earlier documents.
+
+    Earlier means before in arrival order, (batch_id, doc_id), so documents
+    that arrive later never change a row.
+    """
+    last_terms = load.rows.groupBy("batch_id", "doc_id").agg(F.max(F.struct("year", "semester")).alias("last"))
+    earlier = Window.partitionBy("student_no").orderBy("batch_id", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (load.headers.select("batch_id", "doc_id", "student_no").join(last_terms, ["batch_id", "doc_id"])
+            .withColumn("stored", F.max("last").over(earlier))
+            .filter(F.col("last") < F.col("stored"))
+            .select("batch_id", "doc_id", "student_no",
+                    F.col("last.year").alias("last_year"), F.col("last.semester").alias("last_semester"),
+                    F.col("stored.year").alias("stored_year"), F.col("stored.semester").alias("stored_semester")))

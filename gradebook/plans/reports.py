@@ -74,8 +74,9 @@ def phase_gpa_change(wh: Warehouse) -> DataFrame:
             .orderBy(F.col("gpa_change").desc(), "student_no"))
 
 
-def _enrollments_with_courses(wh: Warehouse) -> DataFrame:
-    return wh.fact_enrollment.join(wh.dim_course, "course_key")
+def _grade_counts(wh: Warehouse) -> DataFrame:
+    """Enrollments per course and grade: a popular course shrinks to a few rows before any join."""
+    return wh.fact_enrollment.groupBy("course_key", "grade_key").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def _with_grades(df: DataFrame, wh: Warehouse) -> DataFrame:
@@ -84,18 +85,17 @@ def _with_grades(df: DataFrame, wh: Warehouse) -> DataFrame:
 
 
 def course_average_grade(wh: Warehouse) -> DataFrame:
-    fe = _with_grades(_enrollments_with_courses(wh), wh)
-    return (fe.groupBy("course_key", "course_code", "course_name")
-            .agg(F.sum(hundredths(F.col("weight"))).alias("_w"), F.count(F.lit(1)).alias("_n"))
+    per_course = (_with_grades(_grade_counts(wh), wh).groupBy("course_key")
+                  .agg(F.sum(hundredths(F.col("weight")) * F.col("_n")).alias("_w"), F.sum("_n").alias("_n")))
+    return (per_course.join(wh.dim_course, "course_key")
             .select("course_code", "course_name",
                     rounded_ratio(F.col("_w"), F.col("_n") * 100, 6, 7).alias("avg_weight"))
             .orderBy(F.col("avg_weight").desc(), "course_code"))
 
 
 def course_popularity(wh: Warehouse) -> DataFrame:
-    return (_enrollments_with_courses(wh)
-            .groupBy("course_key", "course_code", "course_name")
-            .agg(F.count(F.lit(1)).alias("takers"))
+    takers = wh.fact_enrollment.groupBy("course_key").agg(F.count(F.lit(1)).alias("takers"))
+    return (takers.join(wh.dim_course, "course_key")
             .select("course_code", "course_name", "takers")
             .orderBy(F.col("takers").desc(), "course_code"))
 
@@ -106,9 +106,9 @@ def _matched_courses(wh: Warehouse, course_name: str) -> DataFrame:
 
 def grade_spread(wh: Warehouse, course_name: str) -> DataFrame:
     courses = _matched_courses(wh, course_name).select("course_key", "course_name")
-    fe = _with_grades(wh.fact_enrollment.join(courses, "course_key"), wh)
-    return (fe.groupBy("grade", "weight")
-            .agg(F.min("course_name").alias("course_name"), F.count(F.lit(1)).alias("n_students"))
+    graded = _with_grades(_grade_counts(wh).join(courses, "course_key"), wh)
+    return (graded.groupBy("grade", "weight")
+            .agg(F.min("course_name").alias("course_name"), F.sum("_n").alias("n_students"))
             .orderBy(F.col("weight").desc())
             .select("course_name", "grade", "n_students"))
 
@@ -129,14 +129,14 @@ def course_pass_rates(wh: Warehouse) -> DataFrame:
     fp = wh.fact_course_pass.join(wh.dim_course, "course_key").join(wh.dim_term, "term_key")
     return (fp.select("course_name", "year", "semester", "passed", "failed",
                       _pass_pct(F.col("passed"), F.col("failed")).alias("pass_pct"))
-            .orderBy(F.col("pass_pct").desc(), "course_name", "year", "semester"))
+            .orderBy(F.col("pass_pct").desc(), "course_name", "year", "semester", "course_code"))
 
 
 def pass_trend(wh: Warehouse, course_name: str) -> DataFrame:
-    courses = _matched_courses(wh, course_name).select("course_key")
+    courses = _matched_courses(wh, course_name).select("course_key", "course_code")
     fp = wh.fact_course_pass.join(courses, "course_key").join(wh.dim_term, "term_key")
     return (fp.select("year", "semester", _pass_pct(F.col("passed"), F.col("failed")).alias("pass_pct"))
-            .orderBy("year", "semester"))
+            .orderBy("year", "semester", "course_code"))
 
 
 def pass_trend_db_admin(wh: Warehouse, course_name: str = DB_ADMIN) -> DataFrame:
@@ -179,10 +179,10 @@ def term_average_header_gpa(wh: Warehouse) -> DataFrame:
 
 
 def grade_history(wh: Warehouse, course_name: str) -> DataFrame:
-    courses = _matched_courses(wh, course_name).select("course_key", "course_name")
+    courses = _matched_courses(wh, course_name).select("course_key", "course_code", "course_name")
     fc = wh.fact_course_term.join(courses, "course_key").join(wh.dim_term, "term_key")
     return (fc.select("course_name", *HISTOGRAM, "year", "semester")
-            .orderBy(F.col("year").desc(), F.col("semester").desc()))
+            .orderBy(F.col("year").desc(), F.col("semester").desc(), "course_code"))
 
 
 def grade_history_db_admin(wh: Warehouse, course_name: str = DB_ADMIN) -> DataFrame:
@@ -252,7 +252,7 @@ def cohort_sizes(wh: Warehouse) -> DataFrame:
 
 
 def grade_variety(wh: Warehouse) -> DataFrame:
-    fe = wh.fact_enrollment.select("course_key", "grade_key").join(
+    fe = wh.fact_enrollment.select("course_key", "grade_key").distinct().join(
         wh.dim_course.select("course_key", "course_name"), "course_key")
     return (fe.groupBy(loose(F.col("course_name")).alias("_k"))
             .agg(F.min("course_name").alias("course_name"),

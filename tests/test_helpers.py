@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gradebook.functions.grades import rounded_ratio
 from gradebook.functions.keys import natural_key_id
 from gradebook.operators.ranking import value_ranks
+from gradebook.operators.warehouse import prepare_load
+from gradebook.plans.quality import late_printouts
 
 
 def test_rounded_ratio_matches_decimal_rounding(spark):
@@ -43,3 +45,23 @@ def test_value_ranks_match_competition_ranks(spark):
         for v in set(values):
             better = sum(1 for x in values if (x > v if descending else x < v))
             assert got[v] == better + 1
+
+
+def test_late_printouts_compare_with_documents_that_arrived_before(spark):
+    def header(batch, doc, student="1000190001"):
+        return doc, batch, student, "Made up", "Lulus", 3, 20, 20
+
+    headers = spark.createDataFrame(
+        [header(1, "b"), header(1, "c"), header(2, "a"), header(3, "a2"), header(3, "z"), header(3, "o", "1000190002")],
+        "doc_id string, batch_id long, student_no string, student_name string, status string, gpa int, "
+        "credits_attempted int, credits_passed int").selectExpr(
+        "*", "cast(null as decimal(3,2)) prep_gpa", "cast(null as int) prep_credits",
+        "cast(null as decimal(3,2)) degree_gpa", "cast(null as int) degree_credits").withColumn("gpa", F.col("gpa").cast("decimal(3,2)"))
+    terms = [(1, "b", 2020, "Genap"), (1, "c", 2020, "Gasal"), (2, "a", 2021, "Gasal"), (3, "a2", 2021, "Gasal"),
+             (3, "z", 2019, "Genap"), (3, "o", 2018, "Gasal")]
+    courses = spark.createDataFrame(
+        [(doc, batch, 0, "1000190001", "AB12345", "Made up", 3, year, semester, "T", "Sarjana") for batch, doc, year, semester in terms],
+        "doc_id string, batch_id long, line_no int, student_no string, course_code string, course_name string, credits int, "
+        "year int, semester string, grade string, phase string")
+    found = {tuple(r) for r in late_printouts(prepare_load(headers, courses)).collect()}
+    assert found == {(1, "c", "1000190001", 2020, "Gasal", 2020, "Genap"), (3, "z", "1000190001", 2019, "Genap", 2021, "Gasal")}

@@ -16,6 +16,8 @@ ORDERED = {
     "course_popularity", "grade_spread_db_systems", "grade_spread_db_admin", "student_gpa_trend",
     "smallest_gpa_gains", "course_term_average", "term_average_header_gpa", "largest_courses",
     "lowest_degree_gpa", "terms_by_average_gpa", "term_credit_load", "cohort_sizes", "grade_variety",
+    "course_pass_rates", "pass_trend_db_admin", "pass_trend_db_systems", "grade_history_db_admin",
+    "grade_history_db_systems", "most_failures",
 }
 
 # Jobs that write state; they run in their own slower test.
