@@ -20,7 +20,7 @@ from gradebook.operators.metrics import course_term_statistics, grade_counts
 from gradebook.operators.warehouse import (
     Warehouse, prepare_load, seed_grades, validate_records as validate_record_log, warehouse_from_records,
 )
-from gradebook.plans import etl, incremental, quality, reports
+from gradebook.plans import etl, incremental, planning, quality, reports
 from gradebook.session import fresh_run_dir
 from gradebook.sources import files as file_source
 from gradebook.sources.records import read_record_log
@@ -322,3 +322,17 @@ def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_printouts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_printouts(_load(spark, folder))
+
+
+# ---------------------------------------------------------------- planning
+
+def retake_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.retake_outcomes(_load(spark, folder))
+
+
+def course_grade_links(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.course_grade_links(_load(spark, folder))
+
+
+def gpa_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.gpa_forecast(_load(spark, folder))

@@ -383,6 +383,28 @@ FROM {_LAST_TERMS} d JOIN {_LAST_TERMS} e
   ON e.student_no = d.student_no AND (e.batch_id < d.batch_id OR e.batch_id = d.batch_id AND e.doc_id < d.doc_id)
 GROUP BY d.batch_id, d.doc_id, d.student_no, d.last HAVING d.last < max(e.last)""")
 
+RETAKE_OUTCOMES_SQL = _with(f"""
+, tries AS (
+  SELECT *, grade NOT IN ('D', 'E') AS ok,
+         row_number() OVER (PARTITION BY student_no, course_code ORDER BY year, semester) AS nth FROM FE),
+outcomes AS (
+  SELECT student_no, course_code, max(nth) AS n, min(nth) FILTER (WHERE ok) AS needed
+  FROM tries GROUP BY student_no, course_code HAVING NOT bool_or(ok AND nth = 1))
+SELECT course_code, course_name, count(*) AS failed_first, count(*) FILTER (WHERE n > 1) AS retook,
+       count(needed) AS recovered,
+       CASE WHEN count(needed) > 0 THEN {_ratio('sum(needed)', 'count(needed)', 2, 6)} END AS avg_attempts
+FROM outcomes JOIN C USING (course_code) GROUP BY course_code, course_name""")
+
+COURSE_GRADE_LINKS_SQL = _with("""
+, firsts AS (
+  SELECT *, year * 10 + CASE semester WHEN 'Gasal' THEN 1 ELSE 2 END AS term FROM FE
+  QUALIFY row_number() OVER (PARTITION BY student_no, course_code ORDER BY year, semester) = 1)
+SELECT a.course_code AS earlier_course, b.course_code AS later_course, count(*) AS n_students,
+       CASE WHEN min(a.w100) < max(a.w100) AND min(b.w100) < max(b.w100)
+            THEN round(corr(a.w100, b.w100), 9) + 0 END AS correlation
+FROM firsts a JOIN firsts b ON a.student_no = b.student_no AND a.term < b.term
+GROUP BY a.course_code, b.course_code""")
+
 SCAN_DOCUMENTS_SQL = """
 SELECT path, batch_id, modified_at, length FROM transcript_files
 WHERE starts_with(path, 'source/') AND position('/' IN substring(path, 8)) = 0
@@ -444,4 +466,6 @@ ORACLE_SQL = {
     "printed_gpa_check": PRINTED_GPA_CHECK_SQL,
     "rejects_by_reason": REJECTS_BY_REASON_SQL,
     "late_printouts": LATE_PRINTOUTS_SQL,
+    "retake_outcomes": RETAKE_OUTCOMES_SQL,
+    "course_grade_links": COURSE_GRADE_LINKS_SQL,
 }
