@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gradebook.llm.frames import free_name
+from gradebook.llm.frames import free_name, written
 from gradebook.llm.labelled import calibrate, id_remainder, labelled_sample
 from gradebook.llm.tokens import slices, text_bytes
+from gradebook.session import fresh_run_dir
 
 ORDER = 4
 PASSAGE = 8
@@ -142,6 +143,11 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4_000, te
     """``docs`` with the probability of being toxic, learnt from ``labels`` (doc_id, toxic) of the same documents."""
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col(text).alias("text"))
+    tail = F.col("gram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))
+    # Written because it is read twice: one pass over all texts, and one row per ORDER - 1 bytes at most.
+    corpus = written(spark, texts.select("text").mapInArrow(_distinct_grams, "gram long").distinct()
+                     .groupBy(tail.alias("tail")).agg(F.count(F.lit(1)).alias("n")), f"{fresh_run_dir(spark, 'toxicity')}/contexts")
+    totals = corpus.groupBy(F.shiftright("tail", 8).alias("before")).agg(F.sum("n").alias("total"))
     while True:
         sample = labelled_sample(labels, "toxic", per_class)
         # At most 2 * per_class ids are broadcast.
@@ -149,10 +155,6 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4_000, te
         counts = (chosen.filter(~F.col("tuning")).select("y", "text")
                   .mapInArrow(_class_counts, "gram long, toxic long, ordinary long")
                   .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-        corpus = (texts.select("text").mapInArrow(_distinct_grams, "gram long").distinct()
-                  .groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1)).alias("tail")).agg(F.count(F.lit(1)).alias("n")))
-        totals = corpus.groupBy(F.shiftright("tail", 8).alias("before")).agg(F.sum("n").alias("total"))
-        tail = F.col("gram").bitwiseAND(F.lit((1 << 8 * (ORDER - 1)) - 1))
         model = (counts.withColumn("tail", tail).join(corpus, "tail").withColumn("before", F.shiftright("tail", 8)).join(totals, "before")
                  .select("gram", "toxic", "ordinary", (F.col("n") / F.col("total")).alias("shared")).limit(MAX_GRAMS + 1).toArrow())
         if model.num_rows <= MAX_GRAMS:
