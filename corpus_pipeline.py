@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gradebook.llm.decontaminate import without_contaminated
-from gradebook.llm.frames import written
+from gradebook.llm.frames import in_file_order, written
 from gradebook.llm.jaccard import one_of_each_group
 from gradebook.llm.jobs import SHARD_BYTES, read
 from gradebook.llm.mixing import in_mixed_order
@@ -39,8 +39,11 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's shard; no shard holds more than 64 MiB of text."""
-    return assign_shards(docs, SHARD_BYTES)
+    """Add each document's place in the mixed order and its shard, and sort every shard by that place.
+
+    No shard holds more than 64 MiB of text.
+    """
+    return assign_shards(in_file_order(docs), SHARD_BYTES).orderBy("shard", "position")
 
 
 STAGES = [

@@ -108,6 +108,9 @@ def _located(rows: DataFrame, shards: DataFrame, place: str, label: str) -> Data
             .drop(slot, found))
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """One folder per shard, each written by one task; a shard is bounded by the byte limit."""
-    assigned.repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str, order: str | None = None) -> None:
+    """One folder per shard, each written by one task and sorted by ``order``; a shard is bounded by the byte limit."""
+    rows = assigned.repartition("shard")
+    if order:
+        rows = rows.sortWithinPartitions("shard", order)
+    rows.write.partitionBy("shard").parquet(path)
