@@ -24,6 +24,8 @@ from gradebook.session import fresh_run_dir
 URL_RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
              Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow")]
 SHARD_BYTES = 64 << 20
+#: Parts of each source in the mix; the others follow at the end.
+SOURCE_PARTS = {f"src{i}": 1 + i % 4 for i in range(20)}
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -52,8 +54,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document in an order that interleaves all sources in equal parts."""
-    return mix_sources(read(spark, folder, "documents").select("doc_id", "source"))
+    """The place of every document in an order that interleaves the sources by their parts, from 1 to 4."""
+    return mix_sources(read(spark, folder, "documents").select("doc_id", "source"), SOURCE_PARTS)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

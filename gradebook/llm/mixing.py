@@ -1,22 +1,27 @@
 """Mixing sources to target weights, by proportionate fair (Pfair) scheduling.
 
-Documents of a source are cut into blocks.  A source with ``a`` of ``q`` parts
-gets a release time ``floor(k q / a)`` and a deadline ``ceil((k + 1) q / a)``
-for its block ``k``; among the released blocks the one with the earliest
-deadline comes next.  At every slot each source is then less than one block
-away from its exact share.  The order repeats after ``q`` slots, so it is
-worked out for one period, inside SQL, and applies to any number of blocks.
-
-Nothing is dropped or repeated.  The target holds for as many periods as every
-source can fill; what is left is mixed the same way in proportion to the
-remaining blocks, and marked as off target.  A null source is a source of its
-own.  Documents without any weight come in the off-target part.
+Documents of a source are cut into blocks, and the order is made of rounds.  In
+a round every source that still has blocks gives as many as its weight says, or
+its last ones if fewer are left.  A source that has run out is missing from the
+later rounds; the others keep their weights among themselves.
+
+Inside a round of ``q`` slots, a source with ``a`` blocks gets them evenly
+spread: at every slot it is less than one block away from its exact share.
+Sources with equal numbers of blocks take turns and are scheduled as one group.
+A group with ``a`` blocks in all has a release time ``floor(k q / a)`` and a
+deadline ``ceil((k + 1) q / a)`` for its block ``k``; among the released blocks
+the one with the earliest deadline comes next.  Rounds do not depend on each
+other and are worked out in parallel, inside SQL.
+
+Nothing is dropped or repeated.  Rounds in which every weighted source gives
+its full weight are marked as on target.  A null source is a source of its own.
+Sources without a weight follow after all others, in equal parts.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,75 +29,82 @@ from pyspark.sql import functions as F
 from gradebook.llm.frames import free_name, written
 from gradebook.session import fresh_run_dir
 
-MAX_SOURCES = 10_000
-REST_PERIOD = 1_000
 BUCKET_ROWS = 2_000
+PAGE_ROUNDS = 1_000
+CHUNK_SLOTS = 1_000
+
+#: The group whose block comes at slot t, if each group has placed ``done`` blocks so far.
+_NEXT = """
+array_min(transform(parts, (a, i) ->
+  if({done}[i] < a and ({done}[i] * period) div a <= t,
+     struct((({done}[i] + 1) * period + a - 1) div a as deadline, i as group), null))).group
+"""
+_PLACED = "transform(array({next}), s -> transform({done}, (d, i) -> d + if(i = s, 1L, 0L)))[0]"
+_SLOTS = f"sequence({{chunk}} * {CHUNK_SLOTS}L, least(({{chunk}} + 1) * {CHUNK_SLOTS}L, period) - 1)"
 
-#: One period: a fold over its slots that keeps the blocks placed so far and the order of sources.
-_ORDER = """
+#: Blocks placed before each chunk of slots; a long round is cut into chunks so that no array of all its slots is built.
+_STARTS = f"""
+aggregate(
+  sequence(0L, (period - 1) div {CHUNK_SLOTS}),
+  struct(transform(parts, a -> 0L) as done, cast(array() as array<array<bigint>>) as starts),
+  (state, c) -> struct(
+    if((c + 1) * {CHUNK_SLOTS} >= period, state.done,
+       aggregate({_SLOTS.format(chunk="c")}, state.done, (done, t) -> {_PLACED.format(next=_NEXT.format(done="done"), done="done")})) as done,
+    concat(state.starts, array(state.done)) as starts),
+  state -> state.starts)
+"""
+#: For every slot of a chunk its group, and the number of the block within the group.
+_ORDER = f"""
 aggregate(
-  sequence(0, period - 1),
-  struct(transform(parts, a -> 0) as done, cast(array() as array<int>) as picked),
-  (state, t) -> transform(
-    array(array_min(transform(parts, (a, i) ->
-      if(state.done[i] < a and (bigint(state.done[i]) * period) div a <= t,
-         struct(((state.done[i] + 1L) * period + a - 1) div a as deadline, i as source), null))).source),
-    s -> struct(transform(state.done, (d, i) -> d + if(i = s, 1, 0)) as done, concat(state.picked, array(s)) as picked)
-  )[0],
+  {_SLOTS.format(chunk="chunk")},
+  struct(start as done, cast(array() as array<struct<group: int, turn: bigint>>) as picked),
+  (state, t) -> transform(array({_NEXT.format(done="state.done")}), s -> struct(
+    transform(state.done, (d, i) -> d + if(i = s, 1L, 0L)) as done,
+    concat(state.picked, array(struct(s as group, state.done[s] as turn))) as picked))[0],
   state -> state.picked)
 """
 
 
-@dataclass
-class Phase:
-    """``periods`` periods with ``parts`` blocks of each source, after ``before`` blocks of each and ``slot`` slots in all."""
-    slot: int
-    period: int
-    periods: int
-    parts: list[int]
-    before: list[int]
-    on_target: bool
-
-
-def _shares(remaining: list[int], period: int) -> list[int]:
-    """Parts in proportion to what remains, one at least, that add up to the period (largest remainders)."""
-    total = sum(remaining)
-    parts = [r * period // total for r in remaining]
-    order = sorted(range(len(parts)), key=lambda i: (parts[i] > 0 or not remaining[i], -(remaining[i] * period % total), i))
-    for i in order[:period - sum(parts)]:
-        parts[i] += 1
-    return parts
-
-
-def plan_phases(blocks: list[int], parts: list[int]) -> list[Phase]:
-    """Periods on target, then the rest in proportion to the remaining blocks."""
-    phases, slot, before = [], 0, [0] * len(blocks)
-    on_target = any(parts)
-    while any(b > n for b, n in zip(blocks, before, strict=True)):
-        remaining = [b - n for b, n in zip(blocks, before, strict=True)]
-        if not on_target:
-            parts = _shares(remaining, min(sum(remaining), max(REST_PERIOD, len(blocks))))
-        periods = min(r // a for r, a in zip(remaining, parts, strict=True) if a)
-        if periods:
-            phases.append(Phase(slot, sum(parts), periods, parts, before, on_target))
-            slot += periods * sum(parts)
-            before = [n + periods * a for n, a in zip(before, parts, strict=True)]
-        on_target = False
-    return phases
-
-
-def _schedule(numbered: DataFrame, sources: list[str], phases: list[Phase]) -> DataFrame:
-    """Per source, its phases with the slots of its blocks within a period."""
-    schema = "array<struct<slot: bigint, period: int, periods: bigint, parts: array<int>, before: array<bigint>, on_target: boolean>>"
-    spark = numbered.sparkSession
-    plan = (spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps([asdict(p) for p in phases])), schema)).alias("phase"))
-            .select("phase.*").withColumn("picked", F.expr(_ORDER)))
-    names = F.from_json(F.lit(json.dumps(sources)), "array<string>")
-    own = plan.select("*", F.posexplode(names).alias("i", "key")).filter("parts[i] > 0").select(
-        "key", F.struct("slot", "period", "on_target", F.expr("parts[i]").alias("part"), F.expr("before[i]").alias("first"),
-                        F.expr("before[i] + periods * parts[i]").alias("end"),
-                        F.expr("filter(transform(picked, (s, t) -> if(s = i, t, null)), t -> t is not null)").alias("times")).alias("phase"))
-    return own.groupBy("key").agg(F.collect_list("phase").alias("phases"))
+def _running_start(rows: DataFrame, size: str) -> DataFrame:
+    """``rows`` (one per ``late`` and ``round``) with ``start``, the sum of ``size`` over all earlier rounds."""
+    rows = rows.withColumn("page", F.expr(f"round div {PAGE_ROUNDS}"))
+    # One small row per page of rounds passes the window without a key.
+    before = Window.orderBy("late", "page").rowsBetween(Window.unboundedPreceding, -1)
+    pages = rows.groupBy("late", "page").agg(F.sum(size).alias("sum"))
+    pages = pages.select("late", "page", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("page_start"))
+    inside = Window.partitionBy("late", "page").orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("start", F.coalesce(F.sum(size).over(inside), F.lit(0))).join(pages, ["late", "page"])
+            .withColumn("start", F.col("start") + F.col("page_start")).drop("page", "page_start"))
+
+
+def schedule(blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """The slot of every block: columns ``key``, ``k``, ``slot`` and ``on_target``.
+
+    ``blocks`` has ``key`` and ``k``, the block's number within its source;
+    ``sources`` has ``key``, ``blocks`` (how many) and ``weight`` (null: none).
+    """
+    full = sources.agg(F.sum("weight")).first()[0] or 0
+    part = F.coalesce("weight", F.lit(1)).cast("long")
+    blocks = (blocks.join(sources.select("key", "blocks", F.col("weight").isNull().alias("late"), part.alias("weight")), "key")
+              .select("key", "k", "late", F.expr("k div weight").alias("round"), F.expr("k % weight").alias("lap"),
+                      F.expr("least(weight, blocks - k div weight * weight)").alias("gives")))
+    turns = Window.partitionBy("late", "round", "gives").orderBy("lap", "key")
+    blocks = blocks.withColumn("turn", F.row_number().over(turns).cast("long") - 1)
+
+    groups = blocks.groupBy("late", "round", "gives").agg(F.count(F.lit(1)).alias("n"))
+    rounds = groups.groupBy("late", "round").agg(F.sum("n").alias("period"), F.array_sort(F.collect_list(F.struct("gives", "n"))).alias("groups"))
+    rounds = _running_start(rounds, "period").withColumn("parts", F.expr("groups.n"))
+    chunks = rounds.select("*", F.posexplode(F.expr(f"if(size(parts) = 1, array(array(0L)), {_STARTS})")).alias("chunk", "start_done"))
+    # A round with one group needs no order: its blocks come by turn.
+    mixed = (chunks.filter("size(parts) > 1").withColumn("chunk", F.col("chunk").cast("long"))
+             .select("late", "round", "groups", "period", "parts", "chunk", F.col("start_done").alias("start"))
+             .select("late", "round", "groups", "chunk", F.posexplode(F.expr(_ORDER)).alias("i", "pick"))
+             .select("late", "round", F.expr("groups[pick.group].gives").alias("gives"), F.col("pick.turn").alias("turn"),
+                     F.expr(f"chunk * {CHUNK_SLOTS} + i").alias("at")))
+    return (blocks.join(rounds.select("late", "round", "start", "period"), ["late", "round"])
+            .join(mixed, ["late", "round", "gives", "turn"], "left")
+            .select("key", "k", (F.col("start") + F.coalesce("at", "turn")).alias("slot"),
+                    (~F.col("late") & (F.col("period") == full)).alias("on_target")))
 
 
 def _source_key(source: Column) -> Column:
@@ -108,7 +120,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None, block: i
     """
     spark = docs.sparkSession
     docs = docs.drop("slot", "position", "on_target")
-    key, bucket, rank, before = (free_name(docs, c) for c in ("key", "bucket", "rank", "before"))
+    work = fresh_run_dir(spark, "mixing")
+    key, bucket, rank = (free_name(docs, c) for c in ("key", "bucket", "rank"))
     # The partition number spreads rows that are equal in every column.
     place = F.xxhash64(*docs.columns, F.spark_partition_id())
     buckets = docs.count() // BUCKET_ROWS + 1
@@ -116,25 +129,33 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None, block: i
     ranked = (docs.withColumns({key: _source_key(F.col(source)), rank: place})
               .withColumn(bucket, F.pmod(F.shiftright(rank, 8), F.lit(buckets)))
               .withColumn(rank, F.row_number().over(own.orderBy(rank))))
-    ranked = written(spark, ranked, f"{fresh_run_dir(spark, 'mixing')}/ranked")
-    counts = ranked.groupBy(key, bucket).agg(F.max(rank).cast("long").alias("rows"))
-    totals = counts.groupBy(key).agg(F.sum("rows").alias("rows")).orderBy(key).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; combine small sources first")
-    sources = [r[key] for r in totals]
-    parts = [1 if weights is None else weights.get(s[1:], 0) if s[0] == "=" else 0 for s in sources]
-    schedule = _schedule(ranked, sources, plan_phases([-(-r.rows // block) for r in totals], parts))
-
-    earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(key, bucket, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(before))
-    phase, nth = free_name(docs, "phase"), free_name(docs, "nth")
-    at = F.expr(f"filter(phases, p -> {nth} div {block} >= p.first and {nth} div {block} < p.end)[0]")
-    k = f"({nth} div {block} - {phase}.first)"
-    slot = F.expr(f"{phase}.slot + {k} div {phase}.part * {phase}.period + {phase}.times[int({k} % {phase}.part)]")
-    return (ranked.join(starts, [key, bucket]).withColumn(nth, F.col(before) + F.col(rank) - 1)
-            .join(F.broadcast(schedule.withColumnRenamed("key", key)), key).withColumn(phase, at)
-            .select(*docs.columns, slot.alias("slot"), (slot * block + F.col(nth) % block).alias("position"),
-                    F.col(f"{phase}.on_target").alias("on_target")))
+    ranked = written(spark, ranked, f"{work}/ranked")
+
+    counts = ranked.groupBy(F.col(key).alias("key"), F.col(bucket).alias("bucket")).agg(F.max(rank).cast("long").alias("rows"))
+    earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = written(spark, counts.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))), f"{work}/starts")
+    sources = starts.groupBy("key").agg(F.expr(f"(sum(rows) + {block - 1}) div {block}").alias("blocks"))
+    if weights is None:
+        sources = sources.withColumn("weight", F.lit(1).cast("long"))
+    else:
+        shared = gcd(*weights.values()) or 1
+        parts = json.dumps({f"={s}": w // shared for s, w in weights.items() if w})
+        given = spark.range(1).select(F.explode(F.from_json(F.lit(parts), "map<string, bigint>")).alias("key", "weight"))
+        sources = sources.join(given, "key", "left")
+    sources = written(spark, sources, f"{work}/sources")
+
+    held = starts.select("key", "bucket", "before", F.explode(F.expr(f"sequence(before div {block}, (before + rows - 1) div {block})")).alias("k"))
+    slots = schedule(held.filter(F.col("k") * block >= F.col("before")).select("key", "k"), sources)
+    # The slots of all blocks that a bucket has rows of, so that each row needs one join.
+    found, before = free_name(docs, "found"), free_name(docs, "before")
+    held = (held.join(slots, ["key", "k"]).groupBy(F.col("key").alias(key), F.col("bucket").alias(bucket))
+            .agg(F.min("before").alias(before), F.array_sort(F.collect_list(F.struct("k", "slot", "on_target"))).alias(found)))
+    nth = f"({before} + {rank} - 1)"
+    hit = free_name(docs, "hit")
+    return (ranked.join(written(spark, held, f"{work}/slots"), [key, bucket])
+            .withColumn(hit, F.expr(f"{found}[int({nth} div {block} - {before} div {block})]"))
+            .select(*docs.columns, F.col(f"{hit}.slot").alias("slot"), F.expr(f"{hit}.slot * {block} + {nth} % {block}").alias("position"),
+                    F.col(f"{hit}.on_target").alias("on_target")))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, int] | None = None, block: int = 8) -> DataFrame:

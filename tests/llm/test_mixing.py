@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from gradebook.llm.mixing import in_mixed_order, mix_sources, plan_phases
+from gradebook.llm.mixing import in_mixed_order, mix_sources
 
 SCHEMA = "doc_id long, text string, source string, slot string"
 
@@ -36,11 +36,37 @@ def test_equal_rows_and_many_sources(spark):
     assert ordered.columns == ["doc_id", "text", "source", "slot"] and ordered.count() == len(same)
 
 
-def test_phases_use_every_block():
-    blocks = [5000, 3, 1, 0, 70]
-    phases = plan_phases(blocks, [1, 1, 0, 0, 2])
-    assert [sum(p.parts[i] * p.periods for p in phases) for i in range(5)] == blocks
-    assert plan_phases([0, 0], [1, 1]) == []
+def slots_of(out) -> list[tuple]:
+    """(source, on_target) by slot; every slot is used by one source."""
+    slots = {(r.slot, r.source, r.on_target) for r in out.select("slot", "source", "on_target").distinct().collect()}
+    assert sorted(s[0] for s in slots) == list(range(len(slots)))
+    return [s[1:] for s in sorted(slots, key=lambda s: s[0])]
+
+
+def test_every_block_is_used(spark):
+    sizes = {"a": 5000, "b": 3, "c": 1, "d": 0, "e": 70}
+    slots = slots_of(mix_sources(spark.createDataFrame(rows(sizes), SCHEMA), {"a": 1, "b": 1, "e": 2}, block=1))
+    assert Counter(s for s, _ in slots) == {s: n for s, n in sizes.items() if n}
+    assert slots[-1][0] == "c"
+
+
+def test_the_others_keep_their_weights_when_a_source_runs_out(spark):
+    sizes, weights = {"hot": 3000, "b": 300, "c": 200, "tiny": 4}, {"hot": 1, "b": 3, "c": 2, "tiny": 2}
+    order = [s for s, _ in slots_of(mix_sources(spark.createDataFrame(rows(sizes), SCHEMA), weights, block=1))]
+    assert order[:16].count("tiny") == 4
+    done, rest = Counter(), order[16:16 + 98 * 6]
+    for t, source in enumerate(rest, 1):
+        done[source] += 1
+        assert all(abs(6 * done[s] - t * weights[s]) < 6 for s in ("hot", "b", "c"))
+
+
+def test_long_rounds(spark):
+    weights = {"a": 1201, "b": 800, "c": 503}
+    order = [s for s, _ in slots_of(mix_sources(spark.createDataFrame(rows(weights), SCHEMA), weights, block=1))]
+    done = Counter()
+    for t, source in enumerate(order, 1):
+        done[source] += 1
+        assert all(abs(2504 * done[s] - t * w) < 2504 for s, w in weights.items())
 
 
 def test_empty_table(spark):
