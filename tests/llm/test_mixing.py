@@ -69,5 +69,14 @@ def test_long_rounds(spark):
         assert all(abs(2504 * done[s] - t * w) < 2504 for s, w in weights.items())
 
 
+def test_more_sources_than_fit_a_list(spark):
+    docs = spark.range(24_100).selectExpr("id as doc_id", "concat('site', id % 12050) as source")
+    out = mix_sources(docs, {"site0": 1, "site1": 2}, block=1)
+    got = out.selectExpr("count(*)", "count(distinct position)", "max(position)", "count(distinct source)").first()
+    assert tuple(got) == (24_100, 24_100, 24_099, 12_050)
+    late = out.filter("position >= 4").groupBy("source").agg({"position": "min"}).toDF("source", "first")
+    assert late.filter("first >= 4 + 12048").count() == 0
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
