@@ -3,7 +3,13 @@
 The hashes of every GRAM consecutive words are cut into windows of WINDOW
 hashes, and each window keeps its smallest hash, the rightmost of equal ones.
 Any passage of WINDOW + GRAM - 1 words that two texts share leaves a common
-hash in both fingerprints.  Positions (in words) are kept with the hashes.
+hash in both fingerprints.  The hash of the first words is always in the
+fingerprint, so short texts with the same beginning have one in common too.
+Positions (in words) are kept with the hashes.
+
+Words are what white space separates.  Where it does not separate words, every
+character counts as one: in runs of more than LONGEST_WORD characters, and in
+runs with characters of a script that is written without spaces.
 
 A text of fewer than GRAM words has one hash, of all its words; a null text,
 or one without words, has an empty fingerprint.  Two empty fingerprints have a
@@ -17,10 +23,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM = 5
-WINDOW = 8
+GRAM = 2
+WINDOW = 4
+LONGEST_WORD = 24
 BUCKET_ROWS = 1_000
 
+_SPACE = r"\x20\x09-\x0D"
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+_WORD = rf"(?<![^{_SPACE}])[^{_SPACE}{_UNSPACED}]{{1,{LONGEST_WORD}}}+(?![^{_SPACE}])|[^{_SPACE}]"
+
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once per row and use it several times."""
@@ -29,7 +40,7 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """Selected hashes in text order; each is a 31-bit hash followed by 32 bits that hold 2**32 - 1 - position."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), F.lit(0))
 
     def hashes(w: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(w) - GRAM + 1, F.lit(1)))
@@ -40,8 +51,13 @@ def fingerprint(text: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(h) - WINDOW + 1, F.lit(1)))
         return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(h, i, WINDOW))))
 
+    def with_first(h: Column, kept: Column) -> Column:
+        has = F.exists(kept, lambda p: F.shiftright(p, 32) == F.shiftright(h[0], 32))
+        return F.when(has, kept).otherwise(F.concat(F.array(h[0]), kept))
+
     none = F.expr("cast(array() as array<bigint>)")
-    return _let(words, lambda w: F.when(F.size(w) == 0, none).otherwise(_let(hashes(w), smallest)))
+    return _let(words, lambda w: F.when(F.size(w) == 0, none).otherwise(
+        _let(hashes(w), lambda h: _let(smallest(h), lambda kept: with_first(h, kept)))))
 
 
 def hashes_of(prints: Column) -> Column:

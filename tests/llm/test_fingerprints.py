@@ -48,6 +48,16 @@ def test_report_against_plain_python(spark):
     assert sum(r.near_edited for r in long) / len(long) > 0.4
 
 
+def test_edited_short_texts_stay_alike(spark):
+    """Short texts, and texts without spaces, made up for this test; a quarter of each is edited."""
+    rng = random.Random(5)
+    words = [" ".join(f"word{rng.randrange(999)}" for _ in range(n)) for n in range(3, 24) for _ in range(5)]
+    unspaced = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n)) for n in range(6, 40)]
+    unspaced += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in range(40, 60)]
+    rows = spark.createDataFrame(list(enumerate(words + unspaced)), "doc_id long, text string")
+    assert [r.doc_id for r in fingerprint_report(rows).filter("near_edited = 0").collect()] == []
+
+
 def test_odd_tables(spark):
     one = fingerprint_report(spark.createDataFrame([(None, "alone here")], "doc_id long, text string")).first()
     assert one.near_next == 1
