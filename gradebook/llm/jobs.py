@@ -6,13 +6,17 @@ benchmark and labels (Parquet), and returns a DataFrame over whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradebook.llm.alignment import alignment_report
 from gradebook.llm.decontaminate import contamination_report
 from gradebook.llm.fingerprints import fingerprint_report
 from gradebook.llm.jaccard import similar_documents
 from gradebook.llm.mixing import mix_sources
+from gradebook.llm.packing import packing_report
 from gradebook.llm.quality import quality_report
 from gradebook.llm.repeats import repeats_report
 from gradebook.llm.sharding import assign_shards
@@ -82,3 +86,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC archives and describe every record as read back through the index."""
     archive = write_archive(read(spark, folder, "pages"), fresh_run_dir(spark, "archive"))
     return read_archive(archive).drop("url", "payload")
+
+
+def _tokenizer(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names in every Python process."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut every document, and how common their links are in the corpus."""
+    return alignment_report(read(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences of up to 2,048 tokens."""
+    return packing_report(read(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
