@@ -2,16 +2,17 @@
 
 A load is a set of record-log batches (student headers and course rows).
 ``prepare_load`` validates its documents and derives everything the
-warehouse needs from it, keyed by natural keys; ``Warehouse.from_load``
-turns that into the eight tables, and ``Warehouse.merge`` folds a later
-load into an existing warehouse with each table's write policy:
+warehouse needs from it, keyed by natural keys, and ``Warehouse.from_load``
+turns that into the eight tables.  Every decided row carries its ``origin``,
+the place in arrival order of the document or row that decided it, so loads
+can be merged in any order (``replacing_rows``) with each table's policy:
 
 * dim_student, fact_student_term: last document in arrival order wins;
 * dim_course, fact_enrollment: first row in arrival order wins;
 * dim_term: inserted once; dim_grade: seeded once;
-* fact_course_pass, fact_course_term: grade counts per course and term,
-  added up and re-derived, which equals recomputing them over all
-  enrollments.
+* fact_course_pass, fact_course_term: grade counts per course and term;
+  a replaced enrollment is subtracted and the new one added, which equals
+  recomputing them over all enrollments.
 
 Arrival order is (batch_id, doc_id, line_no).  Surrogate keys are pure
 functions of the natural keys (see ``functions.keys``), so facts never join
@@ -23,13 +24,15 @@ before it is shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradebook import schemas
 from gradebook.functions.grades import (
-    FAILING_GRADES, GRADE_SCALE, grade_key, grade_weight, is_known_grade, passes, term_key,
+    GRADE_SCALE, grade_key, grade_weight, is_known_grade, passes, term_key,
 )
 from gradebook.functions.keys import natural_key_id
 from gradebook.operators.metrics import (
@@ -37,24 +40,36 @@ from gradebook.operators.metrics import (
 )
 
 DOCUMENT = ["batch_id", "doc_id"]
+ROW = [*DOCUMENT, "line_no"]
 REQUIRED_HEADER = ["student_no", "student_name", "status", "gpa", "credits_attempted", "credits_passed"]
 STUDENT_ATTRIBUTES = ["student_name", "status", "gpa", "credits_attempted", "credits_passed",
                       "prep_gpa", "prep_credits", "degree_gpa", "degree_credits"]
+#: What identifies a member of each table.  Dimensions are merged by natural key.
+TABLE_KEYS = {
+    "dim_student": ["student_no"], "dim_course": ["course_code"], "dim_term": ["year", "semester"],
+    "fact_enrollment": ["student_key", "course_key", "term_key"], "fact_student_term": ["student_key", "term_key"],
+    "fact_course_pass": ["course_key", "term_key"], "fact_course_term": ["course_key", "term_key"],
+    "fact_course_pass_delivered": ["course_key", "term_key"],
+}
+#: Tables whose members follow the last document; in the others the first row decides.
+LAST_WINS = ("dim_student", "fact_student_term")
 _PHASE_TYPES = {"prep_gpa": "decimal(3,2)", "prep_credits": "int",
                 "degree_gpa": "decimal(3,2)", "degree_credits": "int"}
 
 
+def is_complete() -> Column:
+    """Whether a header has every required field."""
+    return reduce(and_, (F.col(c).isNotNull() for c in REQUIRED_HEADER))
+
+
 def validate_records(headers: DataFrame, courses: DataFrame) -> DataFrame:
     """Accept or reject each document of the record log with the first reason that applies.
 
     One union and one aggregate: course rows collapse to one flag row per
     document on the map side before the shuffle.
     """
-    complete = F.lit(True)
-    for c in REQUIRED_HEADER:
-        complete = complete & F.col(c).isNotNull()
     flags = (
-        headers.select(*DOCUMENT, F.lit(True).alias("has_header"), complete.alias("complete"),
+        headers.select(*DOCUMENT, F.lit(True).alias("has_header"), is_complete().alias("complete"),
                        F.lit(False).alias("has_courses"))
         .unionByName(courses.select(*DOCUMENT, F.lit(False).alias("has_header"),
                                     F.lit(False).alias("complete"), F.lit(True).alias("has_courses")))
@@ -76,36 +91,31 @@ class RecordLoad:
     headers: DataFrame         # distinct headers of accepted documents
     students: DataFrame        # last header per student_no
     courses: DataFrame         # first row per course_code
-    terms: DataFrame           # distinct (year, semester)
+    terms: DataFrame           # distinct (year, semester), with their first row's place
     enrollments: DataFrame     # first known-grade row per (student, course, term)
     delivered: DataFrame       # pass/fail counts over every known-grade row
     doc_terms: DataFrame       # term metrics per document
     student_terms: DataFrame   # last document's metrics per (student, term)
 
 
-def accepted_records(headers: DataFrame, courses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Validation of every document, and the distinct rows and headers of accepted ones.
+def accepted_records(headers: DataFrame, courses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct course rows and headers of accepted documents.
 
-    Stored copies of a row are exact copies, so one row per key is kept (a
-    course row's key is its document and line, a header's its document).
-    The de-duplication is an aggregate whose map-side step collapses copies
-    before the shuffle, however many there are of one row; keying it on the
-    few key columns is several times cheaper than comparing whole rows.
+    A course row proves that its document has rows, so rows only need a
+    complete header, and headers a row.  Stored copies of a row are exact
+    copies, so one row per key is kept: an aggregate collapses them on the map
+    side, however many there are.
     """
-    validation = validate_records(headers, courses)
-    accepted = validation.filter("accepted").select(*DOCUMENT)
-    rows = courses.dropDuplicates(DOCUMENT + ["line_no"]).join(accepted, DOCUMENT, "left_semi")
-    accepted_headers = (headers.dropDuplicates(DOCUMENT)
-                        .join(accepted, DOCUMENT, "left_semi")
-                        .select(*DOCUMENT, "student_no", *STUDENT_ATTRIBUTES))
-    return validation, rows, accepted_headers
+    complete = headers.filter(is_complete()).dropDuplicates(DOCUMENT)
+    rows = courses.dropDuplicates(ROW).join(complete.select(DOCUMENT), DOCUMENT, "left_semi")
+    return rows, complete.join(courses.select(DOCUMENT).distinct(), DOCUMENT, "left_semi")
 
 
 def prepare_load(headers: DataFrame, courses: DataFrame, scale=None) -> RecordLoad:
-    return derive_load(*accepted_records(headers, courses), scale)
+    return derive_load(validate_records(headers, courses), *accepted_records(headers, courses), scale)
 
 
-def derive_load(validation: DataFrame, rows: DataFrame, accepted_headers: DataFrame, scale=None) -> RecordLoad:
+def derive_load(validation: DataFrame | None, rows: DataFrame, accepted_headers: DataFrame, scale=None) -> RecordLoad:
     """Everything the warehouse needs from the accepted rows and headers of a load."""
     scale = scale or GRADE_SCALE
 
@@ -122,17 +132,18 @@ def derive_load(validation: DataFrame, rows: DataFrame, accepted_headers: DataFr
         F.col("h.batch_id").alias("batch_id"), F.col("h.doc_id").alias("doc_id"))
 
     first_course = (rows.groupBy("course_code")
-                    .agg(F.min_by(F.struct("course_name", "credits", "phase"), row_order).alias("f")))
-    course_dim = first_course.select("course_code", "f.course_name", "f.credits", "f.phase")
+                    .agg(F.min_by(F.struct("course_name", "credits", "phase"), row_order).alias("f"), F.min(row_order).alias("origin")))
+    course_dim = first_course.select("course_code", "f.course_name", "f.credits", "f.phase", "origin")
 
-    terms = rows.select("year", "semester").distinct()
+    terms = rows.groupBy("year", "semester").agg(F.min(row_order).alias("origin"))
 
     known = rows.filter(is_known_grade(F.col("grade"), scale))
     points = (F.col("credits") * grade_weight(F.col("grade"), scale)).try_cast("decimal(4,2)")
     first_enrollment = (known.groupBy("student_no", "course_code", "year", "semester")
-                        .agg(F.min_by(F.struct(F.col("grade"), points.alias("points")), row_order).alias("f")))
+                        .agg(F.min_by(F.struct(F.col("grade"), points.alias("points")), row_order).alias("f"),
+                             F.min(row_order).alias("origin")))
     enrollments = first_enrollment.select("student_no", "course_code", "year", "semester",
-                                          "f.grade", "f.points")
+                                          "f.grade", "f.points", "origin")
 
     delivered = (known.groupBy("course_code", "year", "semester")
                  .agg(F.count_if(passes(F.col("grade"))).alias("passed"),
@@ -141,8 +152,9 @@ def derive_load(validation: DataFrame, rows: DataFrame, accepted_headers: DataFr
     doc_terms = term_metrics(document_terms(rows))
     metric_cols = ["term_gpa", "credits_taken", "credits_passed", "n_courses", "running_gpa", "gpa_change"]
     student_terms = (doc_terms.groupBy("student_no", "year", "semester")
-                     .agg(F.max_by(F.struct(*metric_cols), doc_order).alias("m"))
-                     .select("student_no", "year", "semester", *[f"m.{c}" for c in metric_cols]))
+                     .agg(F.max_by(F.struct(*metric_cols), doc_order).alias("m"), F.max(doc_order).alias("d"))
+                     .select("student_no", "year", "semester", *[f"m.{c}" for c in metric_cols],
+                             F.struct("d.batch_id", "d.doc_id", F.lit(0).alias("line_no")).alias("origin")))
 
     return RecordLoad(validation, rows, accepted_headers, students, course_dim, terms,
                       enrollments, delivered, doc_terms, student_terms)
@@ -187,73 +199,66 @@ class Warehouse:
     @staticmethod
     def from_load(spark: SparkSession, load: RecordLoad, scale=None) -> "Warehouse":
         """The warehouse of one load on an empty warehouse."""
-        scale = scale or GRADE_SCALE
-        dim_student = load.students.select(_student_key(), "student_no", *STUDENT_ATTRIBUTES)
-        dim_course = load.courses.select(_course_key(), "course_code", "course_name", "credits", "phase")
-        dim_term = load.terms.select(_term_key(), "year", "semester")
-        fact_enrollment = load.enrollments.select(
-            _student_key(), _course_key(), _term_key(),
-            grade_key(F.col("grade"), scale).alias("grade_key"), "points")
-        counts = _enrollment_counts(load.enrollments, scale)
-        fact_course_term, fact_course_pass = _course_term_tables(counts, scale)
-        fact_student_term = load.student_terms.select(
-            _student_key(), _term_key(), "term_gpa", "credits_taken", "credits_passed",
-            "n_courses", "running_gpa", "gpa_change")
-        delivered = load.delivered.select(_course_key(), _term_key(), "passed", "failed")
-        return Warehouse(seed_grades(spark, scale), dim_student, dim_course, dim_term,
-                         fact_enrollment, fact_course_pass, fact_student_term, fact_course_term,
-                         delivered)
-
-    def merge(self, later: "Warehouse", scale=None) -> "Warehouse":
-        """Fold the warehouse of a later load into this one."""
-        return self.merge_with_additions(later, scale)[0]
-
-    def merge_with_additions(self, later: "Warehouse", scale=None) -> tuple["Warehouse", DataFrame]:
-        """Fold a later load into this warehouse; also return the enrollments it adds."""
-        scale = scale or GRADE_SCALE
-        dim_student = (self.dim_student.join(later.dim_student.select("student_key"), "student_key", "left_anti")
-                       .unionByName(later.dim_student))
-        dim_course = self.dim_course.unionByName(
-            later.dim_course.join(self.dim_course.select("course_key"), "course_key", "left_anti"))
-        dim_term = self.dim_term.unionByName(
-            later.dim_term.join(self.dim_term.select("term_key"), "term_key", "left_anti"))
-        enrollment_key = ["student_key", "course_key", "term_key"]
-        new_enrollments = later.fact_enrollment.join(
-            self.fact_enrollment.select(*enrollment_key), enrollment_key, "left_anti")
-        fact_enrollment = self.fact_enrollment.unionByName(new_enrollments)
-        count_cols = grade_count_columns(scale)
-        new_counts = _enrollment_counts_by_key(new_enrollments, scale)
-        counts = (self.fact_course_term.select("course_key", "term_key", *count_cols)
-                  .unionByName(new_counts)
-                  .groupBy("course_key", "term_key")
-                  .agg(*[F.sum(c).cast("long").alias(c) for c in count_cols]))
-        fact_course_term, fact_course_pass = _course_term_tables(counts, scale)
-        fact_student_term = (self.fact_student_term
-                             .join(later.fact_student_term.select("student_key", "term_key"),
-                                   ["student_key", "term_key"], "left_anti")
-                             .unionByName(later.fact_student_term))
-        delivered = (self.fact_course_pass_delivered.unionByName(later.fact_course_pass_delivered)
-                     .groupBy("course_key", "term_key")
-                     .agg(F.sum("passed").cast("long").alias("passed"),
-                          F.sum("failed").cast("long").alias("failed")))
-        merged = Warehouse(self.dim_grade, dim_student, dim_course, dim_term, fact_enrollment,
-                           fact_course_pass, fact_student_term, fact_course_term, delivered)
-        return merged, new_enrollments
+        decided = {name: df.drop("origin") for name, df in decided_tables(load, scale).items()}
+        fact_course_term, fact_course_pass = course_term_tables(_enrollment_counts(load.enrollments, scale), scale)
+        return Warehouse(dim_grade=seed_grades(spark, scale), fact_course_pass=fact_course_pass, fact_course_term=fact_course_term,
+                         fact_course_pass_delivered=delivered_counts(load), **decided)
 
 
-def _enrollment_counts(enrollments: DataFrame, scale) -> DataFrame:
-    keyed = enrollments.select(_course_key(), _term_key(), "grade")
-    return grade_counts(keyed, ["course_key", "term_key"], scale)
+def decided_tables(load: RecordLoad, scale=None) -> dict[str, DataFrame]:
+    """The tables in which one document or row decides each member, with its ``origin``."""
+    student_origin = F.struct("batch_id", "doc_id", F.lit(0).alias("line_no")).alias("origin")
+    return {
+        "dim_student": load.students.select(_student_key(), "student_no", *STUDENT_ATTRIBUTES, student_origin),
+        "dim_course": load.courses.select(_course_key(), "course_code", "course_name", "credits", "phase", "origin"),
+        "dim_term": load.terms.select(_term_key(), "year", "semester", "origin"),
+        "fact_enrollment": load.enrollments.select(
+            _student_key(), _course_key(), _term_key(), grade_key(F.col("grade"), scale or GRADE_SCALE).alias("grade_key"), "points", "origin"),
+        "fact_student_term": load.student_terms.select(
+            _student_key(), _term_key(), "term_gpa", "credits_taken", "credits_passed", "n_courses", "running_gpa", "gpa_change", "origin"),
+    }
 
 
-def _enrollment_counts_by_key(fact_enrollment: DataFrame, scale) -> DataFrame:
-    letters = F.create_map(*[x for i, (g, _) in enumerate(scale, start=1) for x in (F.lit(i), F.lit(g))])
-    keyed = fact_enrollment.select("course_key", "term_key",
-                                   F.element_at(letters, F.col("grade_key")).alias("grade"))
+def delivered_counts(load: RecordLoad) -> DataFrame:
+    return load.delivered.select(_course_key(), _term_key(), "passed", "failed")
+
+
+def replacing_rows(table: str, offered: DataFrame, current: DataFrame) -> DataFrame:
+    """The offered rows that the table's policy puts in place of the current ones, and those with a new key.
+
+    For enrollments, ``replaced_grade_key`` is the grade that goes.
+    """
+    keys = TABLE_KEYS[table]
+    replaced = F.col("grade_key") if table == "fact_enrollment" else F.lit(None).cast("int")
+    old = current.select(*keys, F.col("origin").alias("old_origin"), replaced.alias("replaced_grade_key"))
+    wins = F.col("origin") >= F.col("old_origin") if table in LAST_WINS else F.col("origin") < F.col("old_origin")
+    return offered.join(old, keys, "left").filter(F.col("old_origin").isNull() | wins).drop("old_origin")
+
+
+def added_counts(current: DataFrame, signed: DataFrame, columns: list[str]) -> DataFrame:
+    """New counts of the courses and terms in ``signed``, whose counts may be negative."""
+    keys = ["course_key", "term_key"]
+    changed = signed.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+    old = current.select(*keys, *[F.col(c).alias(f"old_{c}") for c in columns])
+    return changed.join(old, keys, "left").select(
+        *keys, *[(F.col(c) + F.coalesce(f"old_{c}", F.lit(0))).cast("long").alias(c) for c in columns])
+
+
+def signed_grades(changes: DataFrame, scale=None) -> DataFrame:
+    """Grade counts of changed enrollments: their grades count 1, the grades they replace -1."""
+    new = changes.filter("not deleted").select("course_key", "term_key", "grade_key", F.lit(1).alias("n"))
+    old = changes.filter("replaced_grade_key is not null").select("course_key", "term_key", "replaced_grade_key", F.lit(-1))
+    columns = enumerate(grade_count_columns(scale), start=1)
+    return new.union(old).select("course_key", "term_key", *[F.when(F.col("grade_key") == i, F.col("n")).otherwise(0).alias(c) for i, c in columns])
+
+
+def _enrollment_counts(enrollments: DataFrame, scale) -> DataFrame:
+    keyed = enrollments.select(_course_key(), _term_key(), "grade")
     return grade_counts(keyed, ["course_key", "term_key"], scale)
 
 
-def _course_term_tables(counts: DataFrame, scale):
+def course_term_tables(counts: DataFrame, scale=None) -> tuple[DataFrame, DataFrame]:
+    """fact_course_term and fact_course_pass from grade counts per course and term."""
     stats = course_term_statistics(counts, ["course_key", "term_key"], scale)
     count_cols = grade_count_columns(scale)
     fact_course_term = stats.select("course_key", "term_key", "avg_weight", "pass_pct", "takers", *count_cols)

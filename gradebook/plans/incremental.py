@@ -1,25 +1,26 @@
-"""Versioned warehouse storage and the batch-by-batch load of the record log.
+"""The stored warehouse: loads in any order, corrections and withdrawals.
 
-Parquet has no MERGE and no primary key, so the warehouse is kept as numbered
-versions, each written by one load:
+Parquet has no MERGE, so each load writes what it changes, and reading puts
+the changes together:
 
     <root>/dim_grade/                     the grade scale, seeded once
-    <root>/v=<v>/<table>/                 seven tables, rewritten per version
-    <root>/fact_enrollment/version=<v>/   enrollments first added by version v
-    <root>/log/<headers|courses>/version=<v>/  the documents that version v took in
-    <root>/commits/version=<v>/           one row, written after all tables
-
-What is new is decided per document, by (batch_id, doc_id): a document loaded
-before is skipped, any other is taken in, however late it comes.  Documents
-that come after all stored ones are merged into the latest version.  If one
-belongs before a stored document, the version is built again from the log, so
-that first-wins and last-wins fields are those of a load in arrival order.
-
-A version becomes visible only when its commit row exists.  The next load
-takes the next number after the last commit, so it overwrites whatever a
-failed load left.  Every version is read back from storage, so lineage never
-grows with the number of loads.  A warehouse root has one writer at a time
-(one load job or one stream); readers may run alongside.
+    <root>/<table>/version=<v>/           members that version v added, replaced or deleted
+    <root>/log/<headers|courses>/version=<v>/   rows of the documents that version v touched
+    <root>/commits/version=<v>/           one row, written after everything else
+
+Every stored row keeps the place in arrival order of the document that decided
+it, (batch_id, doc_id, line_no).  A document therefore replaces exactly what it
+should, however late it comes, and nothing is built again.  What is new is
+decided row by row: a repeated row is skipped, and a document of which a part
+was missing is judged again as a whole, with all its rows, once more arrives.
+
+A batch that should not have been delivered can be withdrawn: what it decided
+is decided again from the log without it.
+
+A version becomes visible only when its commit row exists, and the next load
+overwrites whatever a failed one left.  Once COMPACT_AFTER changes lie on top of
+each other, they are written together as a new base.  A warehouse root has one
+writer at a time; readers may run alongside.
 """
 
 from __future__ import annotations
@@ -33,20 +34,29 @@ from pyspark.sql import types as T
 
 from gradebook import schemas
 from gradebook.functions.grades import GRADE_SCALE
+from gradebook.operators.metrics import grade_count_columns
 from gradebook.operators.warehouse import (
-    Warehouse, accepted_records, derive_load, empty_warehouse,
+    DOCUMENT, ROW, TABLE_KEYS, Warehouse, added_counts, course_term_tables, decided_tables, delivered_counts,
+    derive_load, empty_warehouse, is_complete, replacing_rows, seed_grades, signed_grades,
 )
 
-# Tables rewritten per version.  dim_grade is seeded once; enrollments are
-# stored by the version that added them.
-VERSIONED_TABLES = ["dim_student", "dim_course", "dim_term", "fact_course_pass", "fact_student_term",
-                    "fact_course_term", "fact_course_pass_delivered"]
-DOCUMENT = ["batch_id", "doc_id"]
-
-
+DECIDED_TABLES = ["dim_student", "dim_course", "dim_term", "fact_enrollment", "fact_student_term"]
+COMPACT_AFTER = 12
 # Table writes of one version submitted at the same time.
 WRITE_THREADS = 4
 
+_COMMIT = "committed_at timestamp, since int, batches array<bigint>, withdrawn bigint, version int"
+#: Table schemas by grade scale; a schema follows from the plan that builds its table.
+_SCHEMAS: dict[tuple, dict[str, T.StructType]] = {}
+_ORIGIN = T.StructType([schemas.COURSE_RECORDS[c] for c in ROW])
+_CHANGE = T.StructType([T.StructField("origin", _ORIGIN), T.StructField("replaced_grade_key", T.IntegerType()),
+                        T.StructField("deleted", T.BooleanType())])
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the rows with one key, that of the latest version."""
+    return rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
+
 
 class WarehouseStore:
     """The warehouse under one root folder, read and written by version."""
@@ -55,131 +65,250 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.scale = scale or GRADE_SCALE
+        self._commits: list | None = None
 
-    def _schemas(self) -> dict:
-        if not hasattr(self, "_table_schemas"):
-            tables = empty_warehouse(self.spark, self.scale).tables()
-            self._table_schemas = {name: df.schema for name, df in tables.items()}
-        return self._table_schemas
+    # ------------------------------------------------------------ reading
 
-    def _last_commit(self) -> tuple[int | None, int]:
-        """The latest committed version, and the version from which its enrollments count."""
-        if getattr(self, "_latest", None) is None:
+    def commits(self) -> list:
+        """The commit rows in order, one per load."""
+        if self._commits is None:
             try:
-                commits = self.spark.read.schema("committed_at timestamp, since int, version int").parquet(f"{self.root}/commits")
-                last = commits.agg(F.max(F.struct("version", "since")).alias("last")).first()["last"]
+                rows = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/commits").collect()
             except AnalysisException:
-                last = None
-            if last is None:
-                return None, 0
-            self._latest = (last["version"], last["since"])
-        return self._latest
+                rows = []
+            self._commits = sorted(rows, key=lambda r: r.version)
+        return self._commits
 
     def latest_version(self) -> int | None:
-        return self._last_commit()[0]
-
-    def read(self) -> Warehouse:
-        """The warehouse as of the latest committed version."""
-        version, since = self._last_commit()
-        if version is None:
-            return empty_warehouse(self.spark, self.scale)
-        schemas_ = self._schemas()
-        tables = {name: self.spark.read.schema(schemas_[name]).parquet(f"{self.root}/v={version}/{name}")
-                  for name in VERSIONED_TABLES}
-        enrollment_schema = T.StructType(schemas_["fact_enrollment"].fields + [T.StructField("version", T.IntegerType())])
-        tables["fact_enrollment"] = (self.spark.read.schema(enrollment_schema)
-                                     .parquet(f"{self.root}/fact_enrollment")
-                                     .filter(F.col("version").between(since, version)).drop("version"))
-        tables["dim_grade"] = self.spark.read.schema(schemas_["dim_grade"]).parquet(f"{self.root}/dim_grade")
-        return Warehouse(**tables)
-
-    def _log(self, since_version: int) -> tuple[DataFrame, DataFrame]:
-        """Headers and course rows of all committed loads."""
-        def part(name: str, schema: T.StructType) -> DataFrame:
-            fields = T.StructType([*schema.fields, T.StructField("version", T.IntegerType())])
-            return (self.spark.read.schema(fields).parquet(f"{self.root}/log/{name}")
-                    .filter(F.col("version") <= since_version).drop("version"))
-        return part("headers", schemas.STUDENT_RECORDS), part("courses", schemas.COURSE_RECORDS)
+        return self.commits()[-1].version if self.commits() else None
+
+    def batches(self) -> set[int]:
+        """The batches whose documents are in the warehouse, or wait for missing parts."""
+        known: set[int] = set()
+        for commit in self.commits():
+            known |= set(commit.batches)
+            known.discard(commit.withdrawn)
+        return known
+
+    def _schema(self, table: str) -> T.StructType:
+        scale = tuple(map(tuple, self.scale))
+        if scale not in _SCHEMAS:
+            _SCHEMAS[scale] = {name: df.schema for name, df in empty_warehouse(self.spark, self.scale).tables().items()}
+        return _SCHEMAS[scale][table]
+
+    def _or_empty(self, table: str, version: int | None = None) -> DataFrame:
+        current = self._current(table, version)
+        return self.spark.createDataFrame([], self._schema(table)) if current is None else current.drop("origin")
+
+    def _current(self, table: str, version: int | None = None) -> DataFrame | None:
+        """The members of a table with their origins, as of a version; None before the first load."""
+        version = self.latest_version() if version is None else version
+        since = next((c.since for c in self.commits() if c.version == version), 1)
+        if version is None or version < since:
+            return None
+        schema = T.StructType([*self._schema(table), *_CHANGE])
+
+        def stored(first: int, last: int) -> DataFrame:
+            parts = [f"{self.root}/{table}/version={v}" for v in range(first, last + 1)]
+            fields = T.StructType([*schema, T.StructField("version", T.IntegerType())])
+            return self.spark.read.schema(fields).option("basePath", f"{self.root}/{table}").parquet(*parts)
+
+        rows = stored(since, since)
+        if version > since:
+            changed = _newest(stored(since + 1, version), TABLE_KEYS[table])
+            rows = rows.join(changed.select(TABLE_KEYS[table]), TABLE_KEYS[table], "left_anti").unionByName(changed)
+        return rows.filter("not deleted").select(*self._schema(table).names, "origin")
+
+    def read(self, version: int | None = None) -> Warehouse:
+        """The warehouse as of the latest version, or an earlier one."""
+        tables = {name: self._or_empty(name, version) for name in TABLE_KEYS}
+        if self.latest_version() is None:
+            return Warehouse(dim_grade=seed_grades(self.spark, self.scale), **tables)
+        return Warehouse(dim_grade=self.spark.read.schema(self._schema("dim_grade")).parquet(f"{self.root}/dim_grade"), **tables)
+
+    def _log(self, batches: set[int] | None = None) -> tuple[DataFrame, DataFrame]:
+        """Headers and course rows, with ``accepted``, of some or all batches that are not withdrawn."""
+        live = F.lit(True) if batches is None else F.col("batch_id").isin(*batches)
+        for commit in self.commits():
+            if commit.withdrawn is not None:
+                live &= (F.col("batch_id") != commit.withdrawn) | (F.col("version") > commit.version)
+
+        def part(name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+            fields = T.StructType([*schema, *T.StructType.fromDDL("accepted boolean, version int")])
+            rows = self.spark.read.schema(fields).parquet(f"{self.root}/log/{name}")
+            return _newest(rows.filter(live & (F.col("version") <= self.latest_version())), keys).drop("version")
+        return part("headers", schemas.STUDENT_RECORDS, DOCUMENT), part("courses", schemas.COURSE_RECORDS, ROW)
+
+    # ------------------------------------------------------------ loading
 
     def apply(self, headers: DataFrame, courses: DataFrame) -> int | None:
-        """Take in the documents of a record log that are not loaded yet; return the resulting version."""
-        base = self.latest_version()
-        version = 0 if base is None else base + 1
+        """Take in what is new in a record log; return the resulting version."""
         headers, courses = headers.select(schemas.STUDENT_RECORDS.names), courses.select(schemas.COURSE_RECORDS.names)
-        last = None
-        if base:
-            old = self._log(base)
-            known = old[0].select(DOCUMENT).union(old[1].select(DOCUMENT)).distinct()
-            unknown = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in DOCUMENT]
-            headers, courses = (df.alias("new").join(known.alias("known"), unknown, "left_anti") for df in (headers, courses))
-            last = known.agg(F.max(F.struct(*DOCUMENT))).first()[0]
-        version = max(version, 1)
-        headers = self._staged(headers, f"log/headers/version={version}")
-        courses = self._staged(courses, f"log/courses/version={version}")
-        first = headers.select(DOCUMENT).union(courses.select(DOCUMENT)).agg(F.min(F.struct(*DOCUMENT))).first()[0]
-        if first is None:
-            return base
-        in_order = last is None or _arrival(first) > _arrival(last)
-        if not in_order:
-            headers, courses = headers.unionByName(old[0]), courses.unionByName(old[1])
-        validation, rows, accepted = accepted_records(headers, courses)
-        # All table writes read the accepted rows from storage instead of validating again.
-        rows = self._staged(rows, f"v={version}/accepted_rows")
-        accepted = self._staged(accepted, f"v={version}/accepted_headers")
-        later = Warehouse.from_load(self.spark, derive_load(validation, rows, accepted, self.scale), self.scale)
-        if in_order:
-            merged, added = self.read().merge_with_additions(later, self.scale)
-            self._write(version, merged, added, self._last_commit()[1])
-        else:
-            self._write(version, later, later.fact_enrollment, version)
+        version = max(1, (self.latest_version() or 0) + 1)
+        known = self.batches()
+        arriving = set(batch_ids(headers, courses)) if known else set()
+        counted = None
+        if known & arriving:
+            old_headers, old_courses = self._log(known & arriving)
+            new_headers = headers.join(old_headers.select(DOCUMENT), DOCUMENT, "left_anti")
+            new_courses = courses.join(old_courses.select(ROW), ROW, "left_anti")
+            touched = self._staged(new_headers.select(DOCUMENT).union(new_courses.select(DOCUMENT)).distinct(), f"log/touched/version={version}")
+            if touched.isEmpty():
+                return self.latest_version()
+            again = [old.join(touched, DOCUMENT, "left_semi") for old in (old_headers, old_courses)]
+            headers, courses = new_headers.unionByName(again[0].drop("accepted")), new_courses.unionByName(again[1].drop("accepted"))
+            counted = derive_load(None, again[1].filter("accepted"), again[0].filter("accepted"), self.scale)
+
+        headers, courses = self._write_log(headers, courses, version)
+        arriving = arriving or set(batch_ids(headers, courses))
+        if not arriving:
+            return self.latest_version()
+        load = derive_load(None, courses.filter("accepted"), headers.filter("accepted"), self.scale)
+        delivered = delivered_counts(load)
+        if counted:
+            delivered = delivered.union(_negative(delivered_counts(counted)))
+        changes = {}
+        for name, offered in decided_tables(load, self.scale).items():
+            current = self._current(name)
+            changes[name] = offered if current is None else replacing_rows(name, offered, current)
+        self._write(version, changes, delivered, sorted(arriving))
+        return version
+
+    def _write_log(self, headers: DataFrame, courses: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """Write the distinct rows of a load once, marked with whether their documents are accepted."""
+        yes = F.lit(True).alias("yes")
+        complete = headers.filter(is_complete()).select(*DOCUMENT, yes).distinct()
+        worded = courses.select(*DOCUMENT, yes).distinct()
+        accepted = F.coalesce("yes", F.lit(False))
+        headers = headers.dropDuplicates(DOCUMENT).join(worded, DOCUMENT, "left").withColumn("accepted", accepted & is_complete()).drop("yes")
+        courses = courses.dropDuplicates(ROW).join(complete, DOCUMENT, "left").withColumn("accepted", accepted).drop("yes")
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            parts = [pool.submit(self._staged, df, f"log/{name}/version={version}") for name, df in (("headers", headers), ("courses", courses))]
+            return tuple(p.result() for p in parts)
+
+    def withdraw(self, batch_id: int) -> int | None:
+        """Take a batch back out, as if it had never arrived; it can be loaded again later."""
+        if batch_id not in self.batches():
+            return self.latest_version()
+        version = self.latest_version() + 1
+        headers, courses = (part.filter("accepted") for part in self._log())
+        gone = F.col("batch_id") == batch_id
+        students = headers.filter(gone).select("student_no").distinct()
+        left_headers, left = headers.filter(~gone), courses.filter(~gone)
+        of_students = derive_load(None, left.join(students, "student_no", "left_semi"),
+                                  left_headers.join(students, "student_no", "left_semi"), self.scale)
+        offered = decided_tables(of_students, self.scale)
+        changes = {}
+        for name in DECIDED_TABLES:
+            keys = TABLE_KEYS[name]
+            replaced = F.col("grade_key") if name == "fact_enrollment" else F.lit(None).cast("int")
+            lost = self._current(name).filter(F.col("origin.batch_id") == batch_id).select(*keys, replaced.alias("replaced_grade_key"))
+            if name in ("dim_course", "dim_term"):  # any student's rows may decide these
+                rest = left.join(lost.select(keys), keys, "left_semi")
+                offered[name] = decided_tables(derive_load(None, rest, left_headers, self.scale), self.scale)[name]
+            changes[name] = lost.join(offered[name], keys, "left").withColumn("deleted", F.col("origin").isNull())
+        undone = delivered_counts(derive_load(None, courses.filter(gone), headers.filter(gone), self.scale))
+        self._write(version, changes, _negative(undone), [], batch_id)
         return version
 
+    # ------------------------------------------------------------ writing
+
     def _staged(self, df: DataFrame, path: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{self.root}/{path}")
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{path}")
 
-    def _write(self, version: int, wh: Warehouse, added_enrollments: DataFrame, since: int = 0) -> None:
-        """Write a version's tables, then its commit row.
+    def _write(self, version: int, changes: dict[str, DataFrame], delivered: DataFrame, batches: list[int], withdrawn: int | None = None) -> None:
+        """Write the changes of all tables, then the commit row.
 
-        The table writes are independent Spark jobs; they are submitted
-        together from a few threads so that the cluster overlaps them.  The
-        commit row is written only after every table write has succeeded.
+        Independent table writes are submitted together, so that the cluster
+        overlaps them.  Course statistics follow from the enrollments written.
         """
-        tables = wh.tables()
-        writes = [(added_enrollments, f"{self.root}/fact_enrollment/version={version}")]
         if self.latest_version() is None:
-            writes.append((tables["dim_grade"], f"{self.root}/dim_grade"))
-        writes += [(tables[name], f"{self.root}/v={version}/{name}") for name in VERSIONED_TABLES]
+            seed_grades(self.spark, self.scale).write.mode("overwrite").parquet(f"{self.root}/dim_grade")
+        counted = ["passed", "failed"]
+        total = added_counts(self._or_empty("fact_course_pass_delivered"), delivered, counted)
+        changes = {**changes, "fact_course_pass_delivered": total.withColumn("deleted", F.expr("passed + failed = 0"))}
+        self._write_tables(version, changes)
+
+        grades = grade_count_columns(self.scale)
+        enrollments = self.spark.read.schema(T.StructType([*self._schema("fact_enrollment"), *_CHANGE])).parquet(
+            f"{self.root}/fact_enrollment/version={version}")
+        counts = added_counts(self._or_empty("fact_course_term"), signed_grades(enrollments, self.scale), grades)
+        taken = " + ".join(grades)
+        none = counts.filter(f"{taken} = 0").select("course_key", "term_key").withColumn("deleted", F.lit(True))
+        terms, passes = course_term_tables(counts.filter(f"{taken} > 0"), self.scale)
+        self._write_tables(version, {"fact_course_term": terms.unionByName(none, True), "fact_course_pass": passes.unionByName(none, True)})
+        self._commit(version, batches=batches, withdrawn=withdrawn)
+        if version - self.commits()[-1].since >= COMPACT_AFTER:
+            self._write_tables(version + 1, {name: self._current(name) for name in TABLE_KEYS})
+            self._commit(version + 1, since=version + 1)
+
+    def _write_tables(self, version: int, changes: dict[str, DataFrame]) -> None:
+        def write(name: str) -> None:
+            rows = changes[name]
+            for field in _CHANGE:
+                if field.name not in rows.columns:
+                    rows = rows.withColumn(field.name, F.lit(False if field.name == "deleted" else None).cast(field.dataType))
+            rows = rows.withColumn("deleted", F.coalesce("deleted", F.lit(False)))
+            rows.select(*self._schema(name).names, *_CHANGE.names).write.mode("overwrite").parquet(f"{self.root}/{name}/version={version}")
+
         with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-            for done in [pool.submit(df.write.mode("overwrite").parquet, path) for df, path in writes]:
+            for done in [pool.submit(write, name) for name in changes]:
                 done.result()
-        (self.spark.range(1).select(F.current_timestamp().alias("committed_at"), F.lit(since).alias("since"))
-         .write.mode("overwrite").parquet(f"{self.root}/commits/version={version}"))
-        self._latest = (version, since)
+
+    def _commit(self, version: int, since: int | None = None, batches: list[int] | tuple = (), withdrawn: int | None = None) -> None:
+        since = since or (self.commits()[-1].since if self.commits() else 1)
+        row = self.spark.range(1).select(
+            F.current_timestamp().alias("committed_at"), F.lit(since).alias("since"),
+            F.array(*[F.lit(b) for b in batches]).cast("array<bigint>").alias("batches"), F.lit(withdrawn).cast("bigint").alias("withdrawn"))
+        row.write.mode("overwrite").parquet(f"{self.root}/commits/version={version}")
+        self._commits = None
+
+    # ------------------------------------------------------------ reports
 
     def table_sizes(self) -> DataFrame:
         """table_name, n_rows of the eight warehouse tables."""
         tables = self.read().tables()
-        parts = [tables[name].agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
-                 .select(F.lit(name).alias("table_name"), "n_rows")
-                 for name in schemas.WAREHOUSE_TABLES]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-
-def _arrival(document) -> tuple:
-    """Arrival order of a document as Spark sorts it: nulls first."""
-    return tuple((value is not None, value if value is not None else 0) for value in document)
+        return _stacked({name: tables[name].agg(F.count(F.lit(1)).alias("n_rows")) for name in schemas.WAREHOUSE_TABLES})
+
+    def changes_between(self, earlier: int | None, later: int | None) -> DataFrame:
+        """Per table: members before, added, removed, changed (surrogate keys aside) and after, from one version to another."""
+        before, after = (self.read(v if v is not None else 0).tables() for v in (earlier, later))
+        if earlier is None:
+            before["dim_grade"] = before["dim_grade"].limit(0)
+        parts = {}
+        for name in schemas.WAREHOUSE_TABLES:
+            keys = TABLE_KEYS.get(name, ["grade"])
+            surrogate = f"{name.removeprefix('dim_')}_key"
+            values = F.struct(*[c for c in before[name].columns if c not in keys and c != surrogate], F.lit(1).alias("present"))
+            old, new = before[name].select(*keys, values.alias("old")), after[name].select(*keys, values.alias("new"))
+            both = old.join(new, keys, "full_outer")
+            was, now = F.col("old").isNotNull(), F.col("new").isNotNull()
+            parts[name] = both.agg(F.count_if(was).alias("n_before"), F.count_if(~was).alias("n_added"), F.count_if(~now).alias("n_removed"),
+                                   F.count_if(was & now & ~F.col("old").eqNullSafe(F.col("new"))).alias("n_changed"),
+                                   F.count_if(now).alias("n_after"))
+        return _stacked(parts)
+
+
+def _stacked(parts: dict[str, DataFrame]) -> DataFrame:
+    """One row per table, named."""
+    rows = [df.select(F.lit(name).alias("table_name"), "*") for name, df in parts.items()]
+    out = rows[0]
+    for row in rows[1:]:
+        out = out.unionByName(row)
+    return out
+
+
+def _negative(counts: DataFrame) -> DataFrame:
+    return counts.select("course_key", "term_key", (-F.col("passed")).alias("passed"), (-F.col("failed")).alias("failed"))
 
 
 def create_warehouse(spark: SparkSession, root: str, scale=None) -> WarehouseStore:
     """Create an empty warehouse (version 0, grade scale seeded) unless one exists."""
     store = WarehouseStore(spark, root, scale)
     if store.latest_version() is None:
-        wh = empty_warehouse(spark, store.scale)
-        store._write(0, wh, wh.fact_enrollment)
+        seed_grades(spark, store.scale).write.mode("overwrite").parquet(f"{store.root}/dim_grade")
+        store._commit(0)
     return store
 
 
@@ -199,3 +328,11 @@ def incremental_load(spark: SparkSession, headers: DataFrame, courses: DataFrame
     for b in batch_ids(headers, courses):
         store.apply(headers.filter(F.col("batch_id") == b), courses.filter(F.col("batch_id") == b))
     return store.table_sizes()
+
+
+def withdraw_batch(spark: SparkSession, headers: DataFrame, courses: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Load the whole record log, take one batch back out, and report what changed per table."""
+    store = WarehouseStore(spark, root)
+    store.apply(headers, courses)
+    before = store.latest_version()
+    return store.changes_between(before, store.withdraw(batch_id)).drop("n_added")

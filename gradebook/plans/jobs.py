@@ -113,7 +113,8 @@ def assign_phase(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return _parsed(spark, folder).select(
+    """Write accepted records and the quarantine, by batch; return the verdict on every document."""
+    return etl.write_record_log(spark, _files(spark, folder), fresh_run_dir(spark, "documents")).select(
         "path", "batch_id", F.col("reject_reason").isNull().alias("accepted"), "reject_reason")
 
 
@@ -137,8 +138,11 @@ def transcript_etl(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- record log and warehouse
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
-    headers, courses = _records(spark, folder)
-    return validate_record_log(headers, courses)
+    """Write rejected documents with their reason to a quarantine, by batch; return the verdict on every document."""
+    verdicts = validate_record_log(*_records(spark, folder))
+    rejects = verdicts.filter("not accepted").select("doc_id", "batch_id", "reject_reason")
+    rejects.write.partitionBy("batch_id").parquet(fresh_run_dir(spark, "quarantine"))
+    return verdicts
 
 
 def dim_student(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +235,7 @@ def gpa_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_student_term(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).student_terms
+    return _load(spark, folder).student_terms.drop("origin")
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,6 +256,12 @@ def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return audit_warehouse(store.read())
 
 
+def withdraw_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """What taking batch 7 back out of the loaded warehouse removes and changes, per table."""
+    headers, courses = _records(spark, folder)
+    return incremental.withdraw_batch(spark, headers, courses, fresh_run_dir(spark, "withdrawal"), 7)
+
+
 def records_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     from gradebook.streaming.records import records_stream_load as run
     folder = folder.rstrip("/")

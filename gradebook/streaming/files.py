@@ -4,18 +4,19 @@ Each new file version arrives as a row of the file table (path, batch_id,
 content, ...).  A checkpointed file stream hands new rows to
 ``foreachBatch``; each micro-batch is parsed into the record log and merged
 into the versioned warehouse.  A micro-batch replayed after a failure
-rewrites its own part of the record log, and the warehouse skips documents it
-has.  The files of a load batch may arrive in any number of triggers and in
+rewrites its own part of the record log.  Its batches are merged one by one,
+and the warehouse skips what it has, so a stop between two of them is safe.  The files of a load batch may arrive in any number of triggers and in
 any order; the result is that of one load.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradebook import schemas
 from gradebook.plans import etl
-from gradebook.plans.incremental import WarehouseStore
+from gradebook.plans.incremental import WarehouseStore, batch_ids
 
 
 def _stream_path(path: str) -> str:
@@ -35,7 +36,8 @@ def incremental_stream(spark: SparkSession, source: str, work_root: str,
     def load(micro_batch: DataFrame, epoch_id: int) -> None:
         etl.write_record_log(spark, micro_batch, log_root, folder, decoder, epoch_id)
         headers, courses = etl.read_record_log(spark, log_root, epoch_id)
-        store.apply(headers, courses)
+        for batch in batch_ids(headers, courses):
+            store.apply(*(df.filter(F.col("batch_id") == batch) for df in (headers, courses)))
 
     reader = spark.readStream.schema(schemas.TRANSCRIPT_FILES)
     if max_files_per_trigger:

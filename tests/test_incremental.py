@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from compare import same_bag, spark_rows
 from conftest import data_dir
-from gradebook.plans import etl
+from gradebook.operators.warehouse import warehouse_from_records
+from gradebook.plans import etl, incremental
 from gradebook.plans.incremental import WarehouseStore, batch_ids
 from gradebook.session import shared_work_root
 from gradebook.sources.files import read_folder, read_transcript_files
@@ -134,3 +136,84 @@ def test_one_batch_in_two_triggers_and_a_real_folder(spark, tmp_path):
         (folder / f"{i}.pdf").write_bytes(bytes(row.content))
     summary = etl.transcript_etl(spark, read_folder(spark, str(folder), 1), _fresh(spark, "folder")).first()
     assert summary.processed + summary.failed == 3
+
+
+def _loaded_at_once(spark, headers, courses):
+    return _contents(warehouse_from_records(spark, headers, courses))
+
+
+def test_any_order_and_documents_in_parts_equal_one_load(spark, records):
+    headers, courses = (df.filter("batch_id in (3, 7, 12)") for df in records)
+    want = _loaded_at_once(spark, headers, courses)
+    store = WarehouseStore(spark, _fresh(spark, "backwards"))
+    for b in (12, 7, 3):  # newest first, and headers before their rows
+        store.apply(headers.filter(F.col("batch_id") == b), courses.limit(0))
+        store.apply(headers.limit(0), courses.filter(F.col("batch_id") == b))
+    assert _contents(store.read()) == want
+    parts = WarehouseStore(spark, _fresh(spark, "parts"))
+    parts.apply(headers.limit(0), courses.filter("line_no % 2 = 0"))
+    assert parts.read().dim_student.isEmpty()
+    parts.apply(headers, courses.limit(0))
+    parts.apply(headers, courses)
+    assert _contents(parts.read()) == want
+
+
+def test_changes_written_together_stay_the_same(spark, records, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 2)
+    store = WarehouseStore(spark, _fresh(spark, "compact"))
+    headers, courses = (df.filter("batch_id <= 4") for df in records)
+    for b in batch_ids(headers, courses):
+        store.apply(headers.filter(F.col("batch_id") == b), courses.filter(F.col("batch_id") == b))
+    assert store.commits()[-1].since > 1
+    assert _contents(store.read()) == _loaded_at_once(spark, headers, courses)
+
+
+def test_withdrawn_batch_leaves_no_trace_and_can_come_back(spark, records):
+    headers, courses = records
+    store = WarehouseStore(spark, _fresh(spark, "withdraw"))
+    first = store.apply(headers, courses)
+    other = F.col("batch_id") != 2
+    later = store.withdraw(2)
+    want = _loaded_at_once(spark, headers.filter(other), courses.filter(other))
+    assert _contents(store.read()) == want
+    for row in store.changes_between(first, later).collect():
+        assert row.n_added == 0 and row.n_before == row.n_removed + row.n_after
+        assert row.n_after == len(want[row.table_name])
+    assert store.withdraw(99) == store.withdraw(2) == later
+    store.apply(headers.filter(~other), courses.filter(~other))
+    assert _contents(store.read()) == _contents(store.read(first))
+
+
+def test_later_files_leave_earlier_deliveries_in_the_log(spark):
+    files = read_transcript_files(spark, f"{data_dir('sf0.001')}/transcript_files.parquet").filter("batch_id <= 3")
+    root, once = _fresh(spark, "twice"), _fresh(spark, "once")
+    etl.transcript_etl(spark, files.filter("batch_id <= 2"), root)
+    got = spark_rows(etl.transcript_etl(spark, files, root))
+    assert same_bag(got, spark_rows(etl.transcript_etl(spark, files, once)))
+    stored = [spark.read.parquet(f"{r}/record_log/student_records").count() for r in (root, once)]
+    assert stored[0] == stored[1]
+
+
+def test_folder_is_loaded_again_and_again(spark, tmp_path):
+    # Transcripts made up for this test.
+    page = ("NRP / Nama {no} / Budi\nSKS Tempuh / SKS Lulus 3 / 3\nStatus Normal/Aktif\nTahap: Persiapan\n"
+            "KM184101 Matematika 3 2018/Gs/{grade} {grade}\nIPK 3.00\n")
+    folder, work = tmp_path / "source", _fresh(spark, "folder")
+
+    def write(name: str, content: str, seconds: int) -> None:
+        (folder / name).write_text(content)
+        os.utime(folder / name, (seconds, seconds))
+
+    assert spark_rows(etl.folder_load(spark, str(folder), work)) == [(0, 0, 0)]
+    (folder / "old").mkdir(parents=True)
+    (folder / "old" / "deep.pdf").write_text("not looked at")
+    for i, name in enumerate([".hidden.pdf", "_draft.PDF", "a[1],{b}.pdf", "plain.Pdf"]):
+        write(name, page.format(no=f"501820100{i}", grade="A"), 1_700_000_000)
+    write("empty.pdf", "", 1_700_000_000)
+    write("notes.txt", "no transcript", 1_700_000_000)
+    assert (1, 4, 1) in spark_rows(etl.folder_load(spark, str(folder), work))
+    assert (2, 0, 0) in spark_rows(etl.folder_load(spark, str(folder), work))
+    write("plain.Pdf", page.format(no="5018201003", grade="B"), 1_600_000_000)  # rewritten, with an older date
+    assert (3, 1, 0) in spark_rows(etl.folder_load(spark, str(folder), work))
+    warehouse = WarehouseStore(spark, f"{work}/warehouse").read()
+    assert warehouse.dim_student.count() == 4 and warehouse.fact_enrollment.count() == 4

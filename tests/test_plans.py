@@ -51,12 +51,12 @@ def test_create_warehouse_is_empty_and_idempotent(spark):
     assert all(df.count() == 0 for name, df in tables.items() if name != "dim_grade")
 
 
-def test_copies_and_flags_collapse_before_the_shuffle(spark):
+def test_copies_collapse_before_the_shuffle(spark):
     from gradebook.operators.warehouse import accepted_records
     from gradebook.sources.records import read_record_log
 
     headers, courses = read_record_log(spark, data_dir("sf0.001"))
-    _, rows, _ = accepted_records(headers, courses)
+    rows, _ = accepted_records(headers, courses)
     plan = _plan(rows)
-    # Map-side steps of the de-duplication and of the validation flags.
-    assert "partial_first" in plan and "partial_max" in plan
+    # The map-side step of the de-duplication; headers are looked up, course rows are not reduced to find them.
+    assert "partial_first" in plan and "LeftSemi" in plan
