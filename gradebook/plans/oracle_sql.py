@@ -221,7 +221,21 @@ UNION ALL SELECT 'fact_course_pass.term_key.foreign_key', 0
 UNION ALL SELECT 'fact_student_term.student_key.foreign_key', 0
 UNION ALL SELECT 'fact_student_term.term_key.foreign_key', 0
 UNION ALL SELECT 'fact_course_term.course_key.foreign_key', 0
-UNION ALL SELECT 'fact_course_term.term_key.foreign_key', 0""")
+UNION ALL SELECT 'fact_course_term.term_key.foreign_key', 0
+UNION ALL SELECT 'dim_student.student_no.not_null', count(*) FILTER (WHERE student_no IS NULL) FROM S
+UNION ALL SELECT 'dim_student.student_name.not_null', count(*) FILTER (WHERE student_name IS NULL) FROM S
+UNION ALL SELECT 'dim_course.course_code.not_null', count(*) FILTER (WHERE course_code IS NULL) FROM C
+UNION ALL SELECT 'dim_course.course_name.not_null', count(*) FILTER (WHERE course_name IS NULL) FROM C
+UNION ALL SELECT 'dim_course.credits.not_null', count(*) FILTER (WHERE credits IS NULL) FROM C
+UNION ALL SELECT 'dim_course.phase.not_null', count(*) FILTER (WHERE phase IS NULL) FROM C
+UNION ALL SELECT 'dim_term.year.not_null', count(*) FILTER (WHERE year IS NULL) FROM T
+UNION ALL SELECT 'dim_term.semester.not_null', count(*) FILTER (WHERE semester IS NULL) FROM T
+-- Keys, points and semester figures are computed and never null.
+UNION ALL SELECT unnest(['dim_grade.grade', 'dim_grade.weight',
+  'fact_enrollment.student_key', 'fact_enrollment.course_key', 'fact_enrollment.term_key', 'fact_enrollment.grade_key', 'fact_enrollment.points',
+  'fact_course_pass.course_key', 'fact_course_pass.term_key', 'fact_course_term.course_key', 'fact_course_term.term_key',
+  'fact_student_term.student_key', 'fact_student_term.term_key', 'fact_student_term.term_gpa', 'fact_student_term.credits_taken',
+  'fact_student_term.credits_passed', 'fact_student_term.n_courses', 'fact_student_term.running_gpa']) || '.not_null', 0""")
 
 
 def _students_ranked(column: str, descending: bool) -> str:
