@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, count
@@ -38,7 +40,8 @@ from gradebook.llm.frames import shuffles_freed
 from gradebook.llm.tokens import slices
 from gradebook.session import fresh_run_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
+ENCODED_AT_ONCE = 20_000
 
 #: What ends a word for both tokenizers: the characters with the Unicode property White_Space.
 _WHITE = "\t-\r " + "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
@@ -58,6 +61,13 @@ def words_of(text: str) -> list[str]:
     return text.split(" ")
 
 
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive stretches of the given sizes, some of which may be empty."""
+    total = np.append(0, np.cumsum(values))
+    ends = np.cumsum(sizes)
+    return total[ends] - total[ends - sizes]
+
+
 class Side:
     """One tokenizer: the ids of words that follow a space, and the bytes of every id."""
 
@@ -67,11 +77,17 @@ class Side:
 
     def ids(self, words: list[str], expected: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in order, their number per word, and which words they spell exactly."""
-        found = self.encode(words)
-        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        right = np.fromiter((b"".join(map(self.spelled.__getitem__, ids)) == e for ids, e in zip(found, expected, strict=True)),
-                            dtype=bool, count=len(found))
-        return np.fromiter(chain.from_iterable(found), dtype=np.int64, count=int(counts.sum())), counts, right
+        counts, ids = [], array("i")
+        for i in range(0, len(words), ENCODED_AT_ONCE):
+            for found in self.encode(words[i:i + ENCODED_AT_ONCE]):
+                counts.append(len(found))
+                ids.extend(found)
+        counts, ids = np.array(counts, dtype=np.int64), np.frombuffer(ids, dtype=np.int32) if ids else np.zeros(0, np.int32)
+        right = sums(self.sizes[ids], counts) == np.fromiter(map(len, expected), dtype=np.int64, count=len(expected))
+        if not right.all() or b"".join(map(self.spelled.__getitem__, ids.tolist())) != b"".join(expected):
+            each = np.split(ids, np.cumsum(counts)[:-1])
+            right = np.array([b"".join(map(self.spelled.__getitem__, own.tolist())) == e for own, e in zip(each, expected, strict=True)])
+        return ids.astype(np.int64), counts, right
 
 
 @lru_cache(maxsize=2)
@@ -123,7 +139,9 @@ class Alignment:
         ends_a, ends_b = np.cumsum(first.sizes[a]), np.cumsum(second.sizes[b])
         ends = np.cumsum(np.array([len(e) for e in expected], dtype=np.int64) * self.exact)
         # Between two neighbouring cuts of either tokenizer lies exactly one link.
-        cuts = np.union1d(ends_a, ends_b)
+        is_cut = np.zeros(int(ends[-1]) + 1 if len(ends) else 1, dtype=bool)
+        is_cut[ends_a] = is_cut[ends_b] = True
+        cuts = np.flatnonzero(is_cut)
         in_a, in_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
         common = cuts[(ends_a[in_a] == cuts) & (ends_b[in_b] == cuts)]
         self.keys = (b[in_b] << 32) | a[in_a]
@@ -151,15 +169,15 @@ def _align(first, second):
         block = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for part in slices(batch, "text", BLOCK_BYTES):
-                texts = [words_of(t) if t else [] for t in part.column("text").to_pylist()]
-                number = {w: i for i, w in enumerate(set().union(*texts))}
+                number = defaultdict(count().__next__)
+                words = [np.fromiter(map(number.__getitem__, words_of(t.as_py())), dtype=np.int32) if t.is_valid and len(t.as_buffer())
+                         else np.zeros(0, np.int32) for t in part.column("text")]
                 found = Alignment(list(number), a, b)
-                words = [np.fromiter(map(number.__getitem__, text), dtype=np.int32, count=len(text)) for text in texts]
                 words = [own if found.exact[own].all() else own[:0] for own in words]
                 times = np.bincount(np.concatenate(words), minlength=len(number))
                 pairs, links = np.unique(found.keys, return_inverse=True)
                 weights = np.bincount(links, np.repeat(times, found.n_links), len(pairs)).astype(np.int64)
-                rows = len(texts)
+                rows = len(words)
                 sums = [[int(n[own].sum()) for own in words] + [None] for n in (found.n_a, found.n_b, found.n_groups, found.n_links)]
                 groups = ["".join(map(found.groups.__getitem__, own.tolist()))[:-1] for own in words]
                 nothing = [None] * rows
@@ -188,13 +206,6 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
             .groupBy(F.col("pairs").alias("pair")).agg(F.sum("times").alias("links")))
 
 
-def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sums of consecutive stretches of the given sizes, some of which may be empty."""
-    total = np.append(0, np.cumsum(values))
-    ends = np.cumsum(sizes)
-    return total[ends] - total[ends - sizes]
-
-
 def _add_up(documents: pa.Table, counts: pa.Table) -> pa.Table:
     """The documents of one block with the corpus-wide counts of their links."""
     own = documents.column("pairs").is_valid()
@@ -207,7 +218,7 @@ def _add_up(documents: pa.Table, counts: pa.Table) -> pa.Table:
     totals = []
     for column in ("best", "links"):
         values = counts.column(column).to_numpy().astype(np.int64)[order]
-        totals.append(pa.array(_sums(_sums(values[links], per_word)[words], sizes)))
+        totals.append(pa.array(sums(sums(values[links], per_word)[words], sizes)))
     kept = [documents.column(c).combine_chunks() for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
     return pa.table([*kept, *totals, documents.column("groups_sha256").combine_chunks()],
                     names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
