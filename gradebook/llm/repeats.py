@@ -14,7 +14,8 @@ triggers, and a corpus with many repeats has a small dictionary of phrases.
    hash of the suffix, then position), which shows the earliest of equal ones.
 
 Suffixes of unrepeated text are never sorted, and no document, phrase or
-suffix group is gathered in one task.  Equality is that of 64-bit hashes.
+suffix group is gathered in one task.  Phrases are equal if their hash and that
+of their trigger are, 64 bits each; suffixes are compared by 64 bits.
 Null texts are empty.  Rows that share an id count as equally early.  Texts
 shorter than SPAN bytes stay as they are.
 """
@@ -31,21 +32,20 @@ from pyspark.sql import functions as F
 
 from gradebook.llm.frames import written
 from gradebook.llm.marks import are_marked, marked
-from gradebook.llm.tokens import DOWN, PIECE_BYTES, UP, mix, slices, text_bytes
+from gradebook.llm.tokens import DOWN, UP, mix, slices, text_bytes
 from gradebook.session import fresh_run_dir
 
 SPAN = 100
 GRAM = 44
+#: Bytes of text that are parsed at once; about 60 times as much memory is needed meanwhile.
+PARSED_BYTES = 1 << 18
 
 _BYTES = mix(np.arange(1000, 1256, dtype=np.uint64))
 _HIGH = np.uint64((1 << 64) - (1 << 24))
 
 
 class Phrases(NamedTuple):
-    """Runs of stretches with one trigger: row, first start in the row, number of starts, hashes; and what hashes stretches.
-
-    The upper half of a phrase's hash is that of its trigger.
-    """
+    """Runs of stretches with one trigger: row, first start in the row, number of starts, hashes; and what hashes stretches."""
     row: np.ndarray
     start: np.ndarray
     count: np.ndarray
@@ -88,21 +88,20 @@ def parse(data: np.ndarray, at: np.ndarray) -> Phrases:
     last = np.flatnonzero(last)
     anchor = (1 << 24) - 1 - (least[first] & ~_HIGH).astype(np.int64)
     row = np.searchsorted(at, first, side="right") - 1
-    trigger = grams[anchor].view(np.int64)
-    phrase = (trigger >> 32 << 32) | (_hash(sums, first, last + SPAN) >> np.uint64(32)).view(np.int64)
-    return Phrases(row, first - at[row], last - first + 1, trigger, phrase, first, sums)
+    return Phrases(row, first - at[row], last - first + 1, grams[anchor].view(np.int64),
+                   _hash(sums, first, last + SPAN).view(np.int64), first, sums)
 
 
 def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int, Phrases]]:
     """Parse some rows at a time; a very long text in pieces that overlap by a stretch."""
-    for part in slices(batch, "text", PIECE_BYTES):
+    for part in slices(batch, "text", PARSED_BYTES):
         data, at = text_bytes(part.column("text"))
-        if len(data) <= len(UP) - SPAN:
+        if len(data) <= PARSED_BYTES:
             yield part, 0, parse(data, at)
         else:
             row = int(np.flatnonzero(np.diff(at))[-1])
-            for begin in range(0, len(data), PIECE_BYTES):
-                piece = data[begin:begin + PIECE_BYTES + SPAN - 1]
+            for begin in range(0, len(data), PARSED_BYTES):
+                piece = data[begin:begin + PARSED_BYTES + SPAN - 1]
                 yield part.slice(row, 1), begin, parse(piece, np.array([0, len(piece)]))
 
 
@@ -119,8 +118,9 @@ def _phrase_rows(shared):
                 keep = np.flatnonzero(are_marked(shared.value, found.trigger))
                 rows = pa.array(found.row[keep])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(rows), part.column("digest").take(rows), pa.array(found.phrase[keep]),
-                     pa.array(found.start[keep] + begin), pa.array(found.count[keep])], names=["id", "digest", "phrase", "start", "count"])
+                    [part.column("id").take(rows), part.column("digest").take(rows), pa.array(found.trigger[keep]), pa.array(found.phrase[keep]),
+                     pa.array(found.start[keep] + begin), pa.array(found.count[keep])],
+                    names=["id", "digest", "trigger", "phrase", "start", "count"])
     return run
 
 
@@ -130,7 +130,7 @@ def _suffix_rows(mixed, first_copies):
         for batch in batches:
             for part, begin, found in _parsed(batch):
                 ids = part.column("id").to_numpy()[found.row]
-                keep = np.flatnonzero(are_marked(mixed.value, found.phrase >> 32))
+                keep = np.flatnonzero(are_marked(mixed.value, found.trigger))
                 keep = keep[are_marked(first_copies.value, (found.phrase ^ ids ^ (found.start + begin))[keep])]
                 counts = found.count[keep]
                 step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -149,16 +149,15 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
     seen = texts.select("text").mapInArrow(_triggers, "trigger long").groupBy("trigger").count().filter("count > 1")
     table = spark.sparkContext.broadcast(marked(seen, "trigger"))
     phrases = written(spark, texts.mapInArrow(
-        _phrase_rows(table), "id long, digest long, phrase long, start long, count long"), f"{work}/phrases")
-    firsts = written(spark, phrases.groupBy("phrase").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("copies")),
+        _phrase_rows(table), "id long, digest long, trigger long, phrase long, start long, count long"), f"{work}/phrases")
+    firsts = written(spark, phrases.groupBy("trigger", "phrase").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("copies")),
                      f"{work}/dictionary")
-    again = (phrases.join(firsts.filter("copies > 1").select("phrase", "first"), "phrase")
+    again = (phrases.join(firsts.filter("copies > 1").select("trigger", "phrase", "first"), ["trigger", "phrase"])
              .filter(F.struct("id", "start") > F.col("first")).select("id", "digest", "start", "count"))
 
-    by_trigger = firsts.withColumn("trigger", F.shiftright("phrase", 32))
-    mixed = by_trigger.groupBy("trigger").agg(F.min("phrase").alias("low"), F.max("phrase").alias("high")).filter("low < high").select("trigger")
+    mixed = firsts.groupBy("trigger").agg(F.min("phrase").alias("low"), F.max("phrase").alias("high")).filter("low < high").select("trigger")
     key = F.col("phrase").bitwiseXOR(F.col("first.id")).bitwiseXOR(F.col("first.start"))
-    first_copies = by_trigger.join(mixed, "trigger", "left_semi").select(key.alias("key"))
+    first_copies = firsts.join(mixed, "trigger", "left_semi").select(key.alias("key"))
     tables = [spark.sparkContext.broadcast(t) for t in (marked(mixed, "trigger"), marked(first_copies, "key"))]
     # Dealt out once by suffix; the aggregate and the join both read that one shuffle.
     suffixes = texts.mapInArrow(_suffix_rows(*tables), "id long, digest long, suffix long, start long").repartition("suffix")

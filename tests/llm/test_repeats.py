@@ -59,3 +59,13 @@ def test_very_long_text_and_odd_rows(spark):
     same = spark.createDataFrame([(None, "z" * 5), (7, long[:300]), (7, long[:300]), (8, long[:300])], "doc_id long, text string")
     assert sorted(r.n_removed for r in repeats_report(same).collect()) == [0, 0, 0, 300]
     assert repeats_report(frame.limit(0)).count() == 0
+
+
+def test_different_texts_around_one_string_stay_whole(spark):
+    # Invented letters; 32 bits of the hashes of these two texts are equal, and so are their triggers.
+    shared = "srdwakntfcggonmewetqeyhgjvtfuqwxhlbhhooypakv"
+    texts = ["gnrtriksqgeocotdeoqeahyuqrfocyunmfiezxwthncjle emq" + shared + "igbzyrvynhl vtjpftugtrwlmqqhmjrloxyncfvctsdijsvquu",
+             "fqekdwbeq yzcqtytvobtlyxtr shx wemxjubbzvkgikpcfnr" + shared + "nkazppordpgtrolstu lroeiwckeuffdrsaemqlsafpnrvbuta"]
+    rows = [*enumerate(texts), (2, texts[0])]
+    got = repeats_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 144}
