@@ -24,6 +24,7 @@ be missing; an empty table has no sequences.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -43,8 +44,10 @@ COSTLY_CUT = 32
 LONG_SENTENCE = 96
 STEP = 32
 #: Words whose tokens are remembered by a Python worker.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+ENCODED_AT_ONCE = 20_000
 
+_MARKS = {b".", b",", b";", b":", b"!", b"?"}
 _SENTENCE_ENDS = ['.', '!', '?', '...', '…', '。', '！', '？', '."', '!"', '?"', '.)', '.”']
 
 
@@ -59,21 +62,37 @@ class WordTokens:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {}
+        self.ids: dict[bytes, bytes] = {}
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
         for end in _SENTENCE_ENDS:
             self.ends_sentence[self.tokenizer.encode(end, add_special_tokens=False).ids[-1:]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit numbers."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        words = [self._plain(t or "").split(b" ") for t in texts]
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
-        new = list(set().union(*words) - self.ids.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+        new = set().union(*words) - self.ids.keys()
+        # A letter and the mark behind it never share a token, so the word is looked up without its mark.
+        marked = {w for w in new if w[-1:] in _MARKS and w[:-1].decode()[-1:].isalpha()}
+        self._remember((new - marked) | ({w[:-1] for w in marked} | {w[-1:] for w in marked}) - self.ids.keys())
+        for w in marked:
+            self.ids[w] = self.ids[w[:-1]] + self.ids[w[-1:]]
         return [b"".join(map(self.ids.__getitem__, w)) for w in words]
 
+    @staticmethod
+    def _plain(text: str) -> bytes:
+        """The text with equal bytes for what the tokenizer does not tell apart; names of special tokens keep their case."""
+        data = text.encode().replace(b"\n", b" ")
+        return data if b"<|" in data else data.lower()
+
+    def _remember(self, words: set[bytes]) -> None:
+        words = list(words)
+        for i in range(0, len(words), ENCODED_AT_ONCE):
+            some = words[i:i + ENCODED_AT_ONCE]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
+                self.ids[word] = array("I", found.ids).tobytes()
+
 
 @lru_cache(maxsize=2)
 def word_tokens(path: str) -> WordTokens:
@@ -82,17 +101,17 @@ def word_tokens(path: str) -> WordTokens:
 
 def possible_cuts(tokens: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the stream may be cut, from 0 to its end, and the price of each cut."""
-    sentence = np.flatnonzero(ends_sentence[tokens]) + 1
-    natural = np.union1d(np.append(0, ends), sentence)
+    price = np.full(len(tokens) + 1, -1, dtype=np.int8)
+    price[1:][ends_sentence[tokens]] = SENTENCE_CUT
+    price[ends] = price[0] = 0
+    natural = np.flatnonzero(price >= 0)
     gaps = np.diff(natural)
     long = np.flatnonzero(gaps > LONG_SENTENCE)
     counts = (gaps[long] - 1) // STEP
     step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + 1
-    cuts = np.union1d(natural, np.repeat(natural[long], counts) + STEP * step)
-    price = np.full(len(cuts), COSTLY_CUT)
-    price[np.searchsorted(cuts, sentence)] = SENTENCE_CUT
-    price[np.searchsorted(cuts, np.append(0, ends))] = 0
-    return cuts, price
+    price[np.repeat(natural[long], counts) + STEP * step] = COSTLY_CUT
+    cuts = np.flatnonzero(price >= 0)
+    return cuts, price[cuts]
 
 
 def best_windows(cuts: np.ndarray, price: np.ndarray, length: int) -> list[int]:
