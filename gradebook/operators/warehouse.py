@@ -115,6 +115,18 @@ def prepare_load(headers: DataFrame, courses: DataFrame, scale=None) -> RecordLo
     return derive_load(validate_records(headers, courses), *accepted_records(headers, courses), scale)
 
 
+def _attributes(header: str) -> list[Column]:
+    """A student's attributes from a struct; a phase summary missing from the header counts as 0."""
+    return [F.coalesce(F.col(f"{header}.{c}"), F.lit(0).cast(_PHASE_TYPES[c])).alias(c) if c in _PHASE_TYPES
+            else F.col(f"{header}.{c}").alias(c) for c in STUDENT_ATTRIBUTES]
+
+
+def batch_states(headers: DataFrame) -> DataFrame:
+    """student_no, batch_id and attributes (``state``) after each batch with a document of the student: its last one counts."""
+    latest = headers.groupBy("student_no", "batch_id").agg(F.max_by(F.struct(*STUDENT_ATTRIBUTES), "doc_id").alias("h"))
+    return latest.select("student_no", "batch_id", F.struct(*_attributes("h")).alias("state"))
+
+
 def derive_load(validation: DataFrame | None, rows: DataFrame, accepted_headers: DataFrame, scale=None) -> RecordLoad:
     """Everything the warehouse needs from the accepted rows and headers of a load."""
     scale = scale or GRADE_SCALE
@@ -124,12 +136,7 @@ def derive_load(validation: DataFrame | None, rows: DataFrame, accepted_headers:
 
     latest = (accepted_headers.groupBy("student_no")
               .agg(F.max_by(F.struct(*STUDENT_ATTRIBUTES, *DOCUMENT), doc_order).alias("h")))
-    # A phase summary missing from the header counts as 0.
-    students = latest.select(
-        "student_no",
-        *[F.coalesce(F.col(f"h.{c}"), F.lit(0).cast(_PHASE_TYPES[c])).alias(c) if c in _PHASE_TYPES
-          else F.col(f"h.{c}").alias(c) for c in STUDENT_ATTRIBUTES],
-        F.col("h.batch_id").alias("batch_id"), F.col("h.doc_id").alias("doc_id"))
+    students = latest.select("student_no", *_attributes("h"), F.col("h.batch_id").alias("batch_id"), F.col("h.doc_id").alias("doc_id"))
 
     first_course = (rows.groupBy("course_code")
                     .agg(F.min_by(F.struct("course_name", "credits", "phase"), row_order).alias("f"), F.min(row_order).alias("origin")))

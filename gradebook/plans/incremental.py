@@ -19,7 +19,8 @@ is decided again from the log without it.
 
 A version becomes visible only when its commit row exists, and the next load
 overwrites whatever a failed one left.  Once COMPACT_AFTER changes lie on top of
-each other, they are written together as a new base.  A warehouse root has one
+each other, they are written together as a new base.  A load that completes no
+document only adds to the log.  A warehouse root has one
 writer at a time; readers may run alongside.
 """
 
@@ -45,7 +46,7 @@ COMPACT_AFTER = 12
 # Table writes of one version submitted at the same time.
 WRITE_THREADS = 4
 
-_COMMIT = "committed_at timestamp, since int, batches array<bigint>, withdrawn bigint, version int"
+_COMMIT = "committed_at timestamp, since int, batches array<bigint>, withdrawn bigint, changed boolean, version int"
 #: Table schemas by grade scale; a schema follows from the plan that builds its table.
 _SCHEMAS: dict[tuple, dict[str, T.StructType]] = {}
 _ORIGIN = T.StructType([schemas.COURSE_RECORDS[c] for c in ROW])
@@ -104,18 +105,19 @@ class WarehouseStore:
         """The members of a table with their origins, as of a version; None before the first load."""
         version = self.latest_version() if version is None else version
         since = next((c.since for c in self.commits() if c.version == version), 1)
-        if version is None or version < since:
+        written = [c.version for c in self.commits() if c.changed and since <= c.version <= (version or 0)]
+        if not written:
             return None
         schema = T.StructType([*self._schema(table), *_CHANGE])
 
-        def stored(first: int, last: int) -> DataFrame:
-            parts = [f"{self.root}/{table}/version={v}" for v in range(first, last + 1)]
+        def stored(some: list[int]) -> DataFrame:
+            parts = [f"{self.root}/{table}/version={v}" for v in some]
             fields = T.StructType([*schema, T.StructField("version", T.IntegerType())])
             return self.spark.read.schema(fields).option("basePath", f"{self.root}/{table}").parquet(*parts)
 
-        rows = stored(since, since)
-        if version > since:
-            changed = _newest(stored(since + 1, version), TABLE_KEYS[table])
+        rows = stored(written[:1])
+        if written[1:]:
+            changed = _newest(stored(written[1:]), TABLE_KEYS[table])
             rows = rows.join(changed.select(TABLE_KEYS[table]), TABLE_KEYS[table], "left_anti").unionByName(changed)
         return rows.filter("not deleted").select(*self._schema(table).names, "origin")
 
@@ -157,12 +159,17 @@ class WarehouseStore:
                 return self.latest_version()
             again = [old.join(touched, DOCUMENT, "left_semi") for old in (old_headers, old_courses)]
             headers, courses = new_headers.unionByName(again[0].drop("accepted")), new_courses.unionByName(again[1].drop("accepted"))
-            counted = derive_load(None, again[1].filter("accepted"), again[0].filter("accepted"), self.scale)
+            if not again[0].filter("accepted").isEmpty():
+                counted = derive_load(None, again[1].filter("accepted"), again[0].filter("accepted"), self.scale)
 
         headers, courses = self._write_log(headers, courses, version)
         arriving = arriving or set(batch_ids(headers, courses))
         if not arriving:
             return self.latest_version()
+        if counted is None and headers.filter("accepted").isEmpty():
+            self._seed()
+            self._commit(version, batches=sorted(arriving), changed=False)
+            return version
         load = derive_load(None, courses.filter("accepted"), headers.filter("accepted"), self.scale)
         delivered = delivered_counts(load)
         if counted:
@@ -213,6 +220,10 @@ class WarehouseStore:
 
     # ------------------------------------------------------------ writing
 
+    def _seed(self) -> None:
+        if self.latest_version() is None:
+            seed_grades(self.spark, self.scale).write.mode("overwrite").parquet(f"{self.root}/dim_grade")
+
     def _staged(self, df: DataFrame, path: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{self.root}/{path}")
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{path}")
@@ -223,8 +234,7 @@ class WarehouseStore:
         Independent table writes are submitted together, so that the cluster
         overlaps them.  Course statistics follow from the enrollments written.
         """
-        if self.latest_version() is None:
-            seed_grades(self.spark, self.scale).write.mode("overwrite").parquet(f"{self.root}/dim_grade")
+        self._seed()
         counted = ["passed", "failed"]
         total = added_counts(self._or_empty("fact_course_pass_delivered"), delivered, counted)
         changes = {**changes, "fact_course_pass_delivered": total.withColumn("deleted", F.expr("passed + failed = 0"))}
@@ -256,11 +266,14 @@ class WarehouseStore:
             for done in [pool.submit(write, name) for name in changes]:
                 done.result()
 
-    def _commit(self, version: int, since: int | None = None, batches: list[int] | tuple = (), withdrawn: int | None = None) -> None:
+    def _commit(self, version: int, since: int | None = None, batches: list[int] | tuple = (), withdrawn: int | None = None,
+                changed: bool = True) -> None:
+        """Make a version visible; ``changed`` says whether it wrote tables, or only rows of the log."""
         since = since or (self.commits()[-1].since if self.commits() else 1)
         row = self.spark.range(1).select(
             F.current_timestamp().alias("committed_at"), F.lit(since).alias("since"),
-            F.array(*[F.lit(b) for b in batches]).cast("array<bigint>").alias("batches"), F.lit(withdrawn).cast("bigint").alias("withdrawn"))
+            F.array(*[F.lit(b) for b in batches]).cast("array<bigint>").alias("batches"), F.lit(withdrawn).cast("bigint").alias("withdrawn"),
+            F.lit(changed).alias("changed"))
         row.write.mode("overwrite").parquet(f"{self.root}/commits/version={version}")
         self._commits = None
 
@@ -307,8 +320,8 @@ def create_warehouse(spark: SparkSession, root: str, scale=None) -> WarehouseSto
     """Create an empty warehouse (version 0, grade scale seeded) unless one exists."""
     store = WarehouseStore(spark, root, scale)
     if store.latest_version() is None:
-        seed_grades(spark, store.scale).write.mode("overwrite").parquet(f"{store.root}/dim_grade")
-        store._commit(0)
+        store._seed()
+        store._commit(0, changed=False)
     return store
 
 
@@ -336,3 +349,23 @@ def withdraw_batch(spark: SparkSession, headers: DataFrame, courses: DataFrame,
     store.apply(headers, courses)
     before = store.latest_version()
     return store.changes_between(before, store.withdraw(batch_id)).drop("n_added")
+
+
+def backfill_history(spark: SparkSession, headers: DataFrame, courses: DataFrame, root: str) -> DataFrame:
+    """Load a record log from its newest batch back to its oldest; report what each batch changed per table.
+
+    The headers of a batch arrive before its course rows, in a load of their own.
+    """
+    store = WarehouseStore(spark, root)
+    for batch in reversed(batch_ids(headers, courses)):
+        before = store.latest_version()
+        own_headers, own_courses = (df.filter(F.col("batch_id") == batch) for df in (headers, courses))
+        store.apply(own_headers, own_courses.limit(0))
+        store.apply(own_headers.limit(0), own_courses)
+        changes = store.changes_between(before, store.latest_version()).select("table_name", "n_added", "n_changed", "n_after")
+        changes.write.mode("overwrite").parquet(f"{store.root}/backfill/batch_id={batch}")
+    fields = "batch_id bigint, table_name string, n_added bigint, n_changed bigint, n_after bigint"
+    try:
+        return spark.read.schema(fields).parquet(f"{store.root}/backfill").select("batch_id", "table_name", "n_added", "n_changed", "n_after")
+    except AnalysisException:  # an empty record log
+        return spark.createDataFrame([], fields)

@@ -20,7 +20,7 @@ from gradebook.operators.metrics import course_term_statistics, grade_counts
 from gradebook.operators.warehouse import (
     Warehouse, prepare_load, seed_grades, validate_records as validate_record_log, warehouse_from_records,
 )
-from gradebook.plans import etl, incremental, planning, quality, reports
+from gradebook.plans import dashboard, etl, history, incremental, planning, quality, reports
 from gradebook.session import fresh_run_dir
 from gradebook.sources import files as file_source
 from gradebook.sources.records import read_record_log
@@ -135,6 +135,13 @@ def transcript_etl(spark: SparkSession, folder: str) -> DataFrame:
     return etl.transcript_etl(spark, _files(spark, folder), fresh_run_dir(spark, "transcript-etl"))
 
 
+def retry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the transcript files, then try the rejected ones again with a mended rule."""
+    root = fresh_run_dir(spark, "retry")
+    etl.transcript_etl(spark, _files(spark, folder), root)
+    return etl.retry_quarantine(spark, _files(spark, folder), root)
+
+
 # ---------------------------------------------------------------- record log and warehouse
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,6 +269,16 @@ def withdraw_batch(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.withdraw_batch(spark, headers, courses, fresh_run_dir(spark, "withdrawal"), 7)
 
 
+def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
+    headers, courses = _records(spark, folder)
+    return incremental.backfill_history(spark, headers, courses, fresh_run_dir(spark, "backfill"))
+
+
+def student_history(spark: SparkSession, folder: str) -> DataFrame:
+    headers, courses = _records(spark, folder)
+    return history.student_history(spark, headers, courses, fresh_run_dir(spark, "student-history"))
+
+
 def records_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     from gradebook.streaming.records import records_stream_load as run
     folder = folder.rstrip("/")
@@ -346,3 +363,17 @@ def course_grade_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def gpa_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return planning.gpa_forecast(_load(spark, folder))
+
+
+# ---------------------------------------------------------------- portals and dashboards
+
+def current_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.current_transcripts(_load(spark, folder))
+
+
+def grade_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.grade_cube(_load(spark, folder))
+
+
+def cohort_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.cohort_progress(_load(spark, folder))

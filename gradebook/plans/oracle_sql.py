@@ -419,6 +419,50 @@ SELECT a.course_code AS earlier_course, b.course_code AS later_course, count(*)
 FROM firsts a JOIN firsts b ON a.student_no = b.student_no AND a.term < b.term
 GROUP BY a.course_code, b.course_code""")
 
+STUDENT_HISTORY_SQL = _with("""
+, states AS (
+  SELECT student_no, batch_id, student_name, status, gpa, credits_attempted, credits_passed,
+         coalesce(prep_gpa, 0)::DECIMAL(3,2) AS prep_gpa, coalesce(prep_credits, 0) AS prep_credits,
+         coalesce(degree_gpa, 0)::DECIMAL(3,2) AS degree_gpa, coalesce(degree_credits, 0) AS degree_credits
+  FROM heads QUALIFY row_number() OVER (PARTITION BY student_no, batch_id ORDER BY doc_id DESC) = 1),
+attributed AS (
+  SELECT *, row(student_name, status, gpa, credits_attempted, credits_passed, prep_gpa, prep_credits, degree_gpa, degree_credits) AS a
+  FROM states),
+starts AS (
+  SELECT * FROM attributed
+  QUALIFY row_number() OVER (PARTITION BY student_no ORDER BY batch_id) = 1
+       OR a IS DISTINCT FROM lag(a) OVER (PARTITION BY student_no ORDER BY batch_id))
+SELECT student_no, batch_id AS valid_from, lead(batch_id) OVER (PARTITION BY student_no ORDER BY batch_id) AS valid_to,
+       student_name, status, gpa, credits_attempted, credits_passed, prep_gpa, prep_credits, degree_gpa, degree_credits
+FROM starts""")
+
+GRADE_CUBE_SQL = _with(f"""
+, graded AS (
+  SELECT FE.*, substr(student_no, 1, 4) AS program, substr(student_no, 5, 2) AS cohort, phase, year || '/' || semester AS term
+  FROM FE JOIN C USING (course_code))
+SELECT program, cohort, phase, term, count(*) AS n_enrollments, count(DISTINCT student_no) AS n_students,
+       count(DISTINCT course_code) AS n_courses,
+       {_ratio("count(*) FILTER (WHERE grade NOT IN ('D', 'E')) * 100", 'count(*)', 2, 5)} AS pass_pct,
+       {_ratio('sum(w100)', 'count(*) * 100', 2, 3)} AS avg_weight
+FROM graded GROUP BY CUBE (program, cohort, phase, term) HAVING count(*) > 0""")
+
+COHORT_PROGRESS_SQL = _with(f"""
+, numbered AS (SELECT *, year * 2 + (semester = 'Genap')::INTEGER AS t FROM FST),
+spans AS (
+  SELECT student_no, min(t) AS s, max(t) AS e, coalesce(any_value({_loose('status')}) = 'lulus', false) AS done
+  FROM numbered LEFT JOIN S USING (student_no) GROUP BY student_no),
+terms AS (SELECT unnest(range((SELECT min(s) FROM spans), (SELECT max(e) + 1 FROM spans))) AS t),
+states AS (
+  SELECT s, terms.t, e, done, n.student_no IS NOT NULL AS studying,
+         (SELECT sum(credits_passed) FROM numbered x WHERE x.student_no = spans.student_no AND x.t <= terms.t) AS credits
+  FROM spans JOIN terms ON terms.t >= s LEFT JOIN numbered n ON n.student_no = spans.student_no AND n.t = terms.t)
+SELECT (s // 2)::INTEGER AS start_year, CASE s % 2 WHEN 0 THEN 'Gasal' ELSE 'Genap' END AS start_semester, (t - s + 1)::INTEGER AS term_no,
+       count(*) AS n_started, count(*) FILTER (WHERE studying) AS n_studying,
+       count(*) FILTER (WHERE NOT studying AND e > t) AS n_paused, count(*) FILTER (WHERE e < t AND done) AS n_graduated,
+       count(*) FILTER (WHERE e < t AND NOT done) AS n_left,
+       CASE WHEN bool_or(studying) THEN {_ratio('sum(credits) FILTER (WHERE studying)', 'greatest(count(*) FILTER (WHERE studying), 1)', 2, 9)} END AS avg_credits
+FROM states GROUP BY s, t""")
+
 SCAN_DOCUMENTS_SQL = """
 SELECT path, batch_id, modified_at, length FROM transcript_files
 WHERE starts_with(path, 'source/') AND position('/' IN substring(path, 8)) = 0
@@ -482,4 +526,7 @@ ORACLE_SQL = {
     "late_printouts": LATE_PRINTOUTS_SQL,
     "retake_outcomes": RETAKE_OUTCOMES_SQL,
     "course_grade_links": COURSE_GRADE_LINKS_SQL,
+    "student_history": STUDENT_HISTORY_SQL,
+    "grade_cube": GRADE_CUBE_SQL,
+    "cohort_progress": COHORT_PROGRESS_SQL,
 }

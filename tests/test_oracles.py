@@ -23,7 +23,7 @@ ORDERED = {
 # Jobs that write state; they run in their own slower test.
 STATEFUL = {"incremental_load", "records_stream_load", "audit_constraints"}
 
-FAST = sorted(set(ORACLE_SQL) - STATEFUL)
+FAST = sorted(set(ORACLE_SQL) - STATEFUL - {"student_history"})  # test_history.py has that one
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
