@@ -74,12 +74,12 @@ def test_batches_from_new_to_old_equal_one_load(spark, records):
 
 
 def test_rejected_files_read_again_take_their_own_place(spark):
-    files = read_transcript_files(spark, data_dir("sf0.001") + "/transcript_files.parquet")
-    # Made up for the test: batch 3 prints a colon before the GPA, batch 4 prints no GPA.
+    files = read_transcript_files(spark, data_dir("sf0.001") + "/transcript_files.parquet").filter("batch_id <= 3")
+    # Made up for the test: batch 3 prints a colon before the GPA, batch 2 prints no GPA.
     text = F.col("content").cast("string")
     changed = (F.when(F.col("batch_id") == 3, F.regexp_replace(text, "IPK ", "IPK : "))
-               .when(F.col("batch_id") == 4, F.regexp_replace(text, "IPK ", "")).otherwise(text))
-    files = files.withColumn("content", F.when(F.col("batch_id").isin(3, 4), changed.cast("binary")).otherwise(F.col("content")))
+               .when(F.col("batch_id") == 2, F.regexp_replace(text, "IPK ", "")).otherwise(text))
+    files = files.withColumn("content", F.when(F.col("batch_id").isin(2, 3), changed.cast("binary")).otherwise(F.col("content")))
     root = _fresh(spark, "retry")
     before = {r.batch_id: r for r in etl.transcript_etl(spark, files, root).collect()}
     tried = etl.retry_quarantine(spark, files, root).collect()
