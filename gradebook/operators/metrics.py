@@ -9,7 +9,7 @@ from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradebook.functions.grades import (
@@ -19,8 +19,8 @@ from gradebook.functions.grades import (
 DOCUMENT = ("batch_id", "doc_id")
 
 
-def document_terms(rows: DataFrame) -> DataFrame:
-    """Per document and term: credits (C), points in hundredths (P), passed credits, rows.
+def document_terms(rows: DataFrame, *more: Column) -> DataFrame:
+    """Per document and term: credits (C), points in hundredths (P), passed credits, rows, and ``more`` aggregates.
 
     ``rows`` are distinct course rows of accepted documents.  Unknown grades
     weigh 0 and pass.
@@ -31,7 +31,12 @@ def document_terms(rows: DataFrame) -> DataFrame:
                  F.sum(F.col("credits") * weight).cast("long").alias("P"),
                  F.sum(F.when(passes(F.col("grade")), F.col("credits")).otherwise(0))
                   .cast("long").alias("passed_credits"),
-                 F.count(F.lit(1)).alias("n_rows")))
+                 F.count(F.lit(1)).alias("n_rows"), *more))
+
+
+def term_gpa(credits: Column, points: Column) -> Column:
+    """Mean weight of a term from its credits and its points in hundredths; 0 without credits."""
+    return F.when(credits > 0, rounded_ratio(points, credits * 100, 2, 3)).otherwise(F.lit(0).cast("decimal(3,2)"))
 
 
 def term_metrics(doc_terms: DataFrame) -> DataFrame:
@@ -47,10 +52,6 @@ def term_metrics(doc_terms: DataFrame) -> DataFrame:
          .withColumn("run_P", F.sum("P").over(running))
          .withColumn("prev_C", F.lag("C").over(order))
          .withColumn("prev_P", F.lag("P").over(order)))
-    zero2 = F.lit(0).cast("decimal(3,2)")
-    term_gpa = F.when(F.col("C") > 0, rounded_ratio(F.col("P"), F.col("C") * 100, 2, 3)).otherwise(zero2)
-    running_gpa = F.when(F.col("run_C") > 0,
-                         rounded_ratio(F.col("run_P"), F.col("run_C") * 100, 2, 3)).otherwise(zero2)
     # g - g' = (P·C' - P'·C) / (C·C'); with no credits this term, g is 0.
     change = (F.when(F.col("C") > 0,
                      rounded_ratio(F.col("P") * F.col("prev_C") - F.col("prev_P") * F.col("C"),
@@ -63,8 +64,8 @@ def term_metrics(doc_terms: DataFrame) -> DataFrame:
         F.col("C").cast("int").alias("credits_taken"),
         F.col("passed_credits").cast("int").alias("credits_passed"),
         F.col("n_rows").cast("int").alias("n_courses"),
-        term_gpa.alias("term_gpa"),
-        running_gpa.alias("running_gpa"),
+        term_gpa(F.col("C"), F.col("P")).alias("term_gpa"),
+        term_gpa(F.col("run_C"), F.col("run_P")).alias("running_gpa"),
         gpa_change.alias("gpa_change"),
     )
 

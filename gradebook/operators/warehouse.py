@@ -38,6 +38,7 @@ from gradebook.functions.keys import natural_key_id
 from gradebook.operators.metrics import (
     course_term_statistics, document_terms, grade_count_columns, grade_counts, term_metrics,
 )
+from gradebook.session import fresh_run_dir
 
 DOCUMENT = ["batch_id", "doc_id"]
 ROW = [*DOCUMENT, "line_no"]
@@ -87,7 +88,7 @@ class RecordLoad:
     """Everything one load contributes, keyed by natural keys, before merging."""
 
     validation: DataFrame      # doc_id, batch_id, accepted, reject_reason
-    rows: DataFrame            # distinct course rows of accepted documents
+    rows: DataFrame            # distinct course rows of accepted documents, dealt by student
     headers: DataFrame         # distinct headers of accepted documents
     students: DataFrame        # last header per student_no
     courses: DataFrame         # first row per course_code
@@ -99,22 +100,37 @@ class RecordLoad:
 
 
 def accepted_records(headers: DataFrame, courses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct course rows and headers of accepted documents.
+    """The course rows of accepted documents, copies included, and their distinct headers.
 
-    A course row proves that its document has rows, so rows only need a
-    complete header, and headers a row.  Stored copies of a row are exact
-    copies, so one row per key is kept: an aggregate collapses them on the map
-    side, however many there are.
+    Rejected documents are few as a rule.  They are written first, so that Spark
+    knows their size and can leave out their rows where these are read, without a shuffle.
     """
-    complete = headers.filter(is_complete()).dropDuplicates(DOCUMENT)
-    rows = courses.dropDuplicates(ROW).join(complete.select(DOCUMENT), DOCUMENT, "left_semi")
-    return rows, complete.join(courses.select(DOCUMENT).distinct(), DOCUMENT, "left_semi")
+    spark = headers.sparkSession
+    rejected = validate_records(headers, courses).filter("not accepted").select(DOCUMENT)
+    place = fresh_run_dir(spark, "rejected")
+    rejected.write.parquet(place)
+    rejected = spark.read.schema(rejected.schema).parquet(place)
+    rows, complete = (df.dropna(subset=DOCUMENT).join(rejected, DOCUMENT, "left_anti") for df in (courses, headers.filter(is_complete())))
+    return rows, complete.dropDuplicates(DOCUMENT)
 
 
 def prepare_load(headers: DataFrame, courses: DataFrame, scale=None) -> RecordLoad:
     return derive_load(validate_records(headers, courses), *accepted_records(headers, courses), scale)
 
 
+def first_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row in arrival order for each of a few keys, such as course codes.
+
+    The first batch of a key is found by a hash aggregate.  Only rows of that
+    batch are compared further, so few rows are sorted and hardly any shuffled.
+    """
+    first = rows.groupBy(*keys).agg(F.min("batch_id").alias("batch_id")).toDF(*[f"first_{c}" for c in [*keys, "batch_id"]])
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in [*keys, "batch_id"]))
+    values = [c for c in rows.columns if c not in keys]
+    return (rows.join(F.broadcast(first), same, "left_semi")  # one small row per key
+            .groupBy(*keys).agg(F.min_by(F.struct(*values), F.struct(*ROW)).alias("first")).select(*keys, "first.*"))
+
+
 def _attributes(header: str) -> list[Column]:
     """A student's attributes from a struct; a phase summary missing from the header counts as 0."""
     return [F.coalesce(F.col(f"{header}.{c}"), F.lit(0).cast(_PHASE_TYPES[c])).alias(c) if c in _PHASE_TYPES
@@ -127,8 +143,12 @@ def batch_states(headers: DataFrame) -> DataFrame:
     return latest.select("student_no", "batch_id", F.struct(*_attributes("h")).alias("state"))
 
 
-def derive_load(validation: DataFrame | None, rows: DataFrame, accepted_headers: DataFrame, scale=None) -> RecordLoad:
-    """Everything the warehouse needs from the accepted rows and headers of a load."""
+def derive_load(validation: DataFrame | None, rows: DataFrame, accepted_headers: DataFrame, scale=None, distinct: bool = False) -> RecordLoad:
+    """Everything the warehouse needs from the accepted rows and headers of a load; unless ``distinct``, rows may have copies.
+
+    Rows are dealt by student before they are reduced.  All that concerns one
+    student then follows without another shuffle.
+    """
     scale = scale or GRADE_SCALE
 
     doc_order = F.struct("batch_id", "doc_id")
@@ -138,20 +158,22 @@ def derive_load(validation: DataFrame | None, rows: DataFrame, accepted_headers:
               .agg(F.max_by(F.struct(*STUDENT_ATTRIBUTES, *DOCUMENT), doc_order).alias("h")))
     students = latest.select("student_no", *_attributes("h"), F.col("h.batch_id").alias("batch_id"), F.col("h.doc_id").alias("doc_id"))
 
-    first_course = (rows.groupBy("course_code")
-                    .agg(F.min_by(F.struct("course_name", "credits", "phase"), row_order).alias("f"), F.min(row_order).alias("origin")))
-    course_dim = first_course.select("course_code", "f.course_name", "f.credits", "f.phase", "origin")
+    origin = F.struct(*ROW).alias("origin")
+    course_dim = (first_rows(rows.select("course_code", "course_name", "credits", "phase", *ROW), ["course_code"])
+                  .select("course_code", "course_name", "credits", "phase", origin))
 
-    terms = rows.groupBy("year", "semester").agg(F.min(row_order).alias("origin"))
+    terms = first_rows(rows.select("year", "semester", *ROW), ["year", "semester"]).select("year", "semester", origin)
 
-    known = rows.filter(is_known_grade(F.col("grade"), scale))
+    dealt = rows.repartition("student_no")
     points = (F.col("credits") * grade_weight(F.col("grade"), scale)).try_cast("decimal(4,2)")
-    first_enrollment = (known.groupBy("student_no", "course_code", "year", "semester")
+    first_enrollment = (dealt.filter(is_known_grade(F.col("grade"), scale)).groupBy("student_no", "course_code", "year", "semester")
                         .agg(F.min_by(F.struct(F.col("grade"), points.alias("points")), row_order).alias("f"),
                              F.min(row_order).alias("origin")))
     enrollments = first_enrollment.select("student_no", "course_code", "year", "semester",
                                           "f.grade", "f.points", "origin")
 
+    rows = rows if distinct else dealt.dropDuplicates(["student_no", *ROW])
+    known = rows.filter(is_known_grade(F.col("grade"), scale))
     delivered = (known.groupBy("course_code", "year", "semester")
                  .agg(F.count_if(passes(F.col("grade"))).alias("passed"),
                       F.count_if(~passes(F.col("grade"))).alias("failed")))
@@ -277,7 +299,7 @@ def empty_warehouse(spark: SparkSession, scale=None) -> Warehouse:
     """A warehouse with no rows (and the grade scale seeded)."""
     empty_headers = spark.createDataFrame([], schemas.STUDENT_RECORDS)
     empty_courses = spark.createDataFrame([], schemas.COURSE_RECORDS)
-    return Warehouse.from_load(spark, prepare_load(empty_headers, empty_courses, scale), scale)
+    return Warehouse.from_load(spark, derive_load(None, empty_courses, empty_headers, scale), scale)
 
 
 def warehouse_from_records(spark: SparkSession, headers: DataFrame, courses: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gradebook.functions.collation import loosely_equals
 from gradebook.functions.grades import SEMESTERS, grade_weight_hundredths, passes, rounded_ratio, semester_rank
 from gradebook.operators.warehouse import RecordLoad
+from gradebook.session import fresh_run_dir
 
 OF_STUDENT, OF_COURSE, OF_TERM = ["program", "cohort"], ["phase"], ["term"]
 DIMENSIONS = OF_STUDENT + OF_COURSE + OF_TERM
@@ -46,7 +47,10 @@ def _distinct(rows: DataFrame, member: str, own: list[str], name: str) -> DataFr
 
 def grade_cube(load: RecordLoad) -> DataFrame:
     """Enrollments, students, courses, pass rate and mean weight for all 16 subsets of the dimensions."""
-    rows = load.enrollments.join(load.courses.select("course_code", "phase"), "course_code").select(
+    spark, place = load.rows.sparkSession, fresh_run_dir(load.rows.sparkSession, "grade-cube")
+    enrolled = load.enrollments.select("student_no", "course_code", "grade", "year", "semester")
+    enrolled.write.parquet(place)  # once for the three counts below
+    rows = spark.read.schema(enrolled.schema).parquet(place).join(F.broadcast(load.courses.select("course_code", "phase")), "course_code").select(
         "student_no", "course_code", "grade", F.substring("student_no", 1, 4).alias("program"),
         F.substring("student_no", 5, 2).alias("cohort"), "phase", F.concat_ws("/", F.col("year").cast("string"), "semester").alias("term"))
     sums = {"n_enrollments": F.count(F.lit(1)), "passed": F.count_if(passes(F.col("grade"))),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradebook import schemas
-from gradebook.operators.warehouse import STUDENT_ATTRIBUTES, RecordLoad, accepted_records, batch_states
+from gradebook.operators.metrics import document_terms, term_gpa
+from gradebook.operators.warehouse import DOCUMENT, STUDENT_ATTRIBUTES, RecordLoad, accepted_records, batch_states
 from gradebook.plans.incremental import batch_ids
 
 VERSION = ["student_no", "valid_from"]
@@ -90,11 +91,12 @@ def current_transcripts(load: RecordLoad) -> DataFrame:
     printout lacks stay.  The lists hold one student's terms and lines.
     """
     term = ["student_no", "year", "semester"]
-    decided = load.student_terms.select(*term, "term_gpa", "origin.batch_id", "origin.doc_id")
-    lines = load.rows.join(decided, [*term, "batch_id", "doc_id"])
     line = F.struct("line_no", "course_code", "course_name", "credits", "grade")
     courses = F.transform(F.sort_array(F.collect_list(line)), lambda c: F.struct(c["course_code"], c["course_name"], c["credits"], c["grade"]))
-    terms = lines.groupBy(*term, "term_gpa").agg(courses.alias("courses"))
+    # A student's rows lie together, so their terms are put together where they are.
+    printed = document_terms(load.rows, courses.alias("courses"))
+    last = printed.groupBy(*term).agg(F.max_by(F.struct("C", "P", "courses"), F.struct(*DOCUMENT)).alias("last"))
+    terms = last.select(*term, term_gpa(F.col("last.C"), F.col("last.P")).alias("term_gpa"), "last.courses")
     # Semester names sort in calendar order.
     listed = terms.groupBy("student_no").agg(F.sort_array(F.collect_list(F.struct("year", "semester", "term_gpa", "courses"))).alias("terms"))
     return load.students.select("student_no", "student_name", "status", "gpa").join(listed, "student_no")

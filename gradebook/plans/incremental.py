@@ -138,7 +138,9 @@ class WarehouseStore:
         def part(name: str, schema: T.StructType, keys: list[str]) -> DataFrame:
             fields = T.StructType([*schema, *T.StructType.fromDDL("accepted boolean, version int")])
             rows = self.spark.read.schema(fields).parquet(f"{self.root}/log/{name}")
-            return _newest(rows.filter(live & (F.col("version") <= self.latest_version())), keys).drop("version")
+            rows = rows.filter(live & (F.col("version") <= self.latest_version()))
+            # The rows of one version are distinct.
+            return (rows if self.latest_version() == 1 else _newest(rows.repartition(*DOCUMENT), keys)).drop("version")
         return part("headers", schemas.STUDENT_RECORDS, DOCUMENT), part("courses", schemas.COURSE_RECORDS, ROW)
 
     # ------------------------------------------------------------ loading
@@ -160,7 +162,7 @@ class WarehouseStore:
             again = [old.join(touched, DOCUMENT, "left_semi") for old in (old_headers, old_courses)]
             headers, courses = new_headers.unionByName(again[0].drop("accepted")), new_courses.unionByName(again[1].drop("accepted"))
             if not again[0].filter("accepted").isEmpty():
-                counted = derive_load(None, again[1].filter("accepted"), again[0].filter("accepted"), self.scale)
+                counted = derive_load(None, again[1].filter("accepted"), again[0].filter("accepted"), self.scale, distinct=True)
 
         headers, courses = self._write_log(headers, courses, version)
         arriving = arriving or set(batch_ids(headers, courses))
@@ -170,7 +172,7 @@ class WarehouseStore:
             self._seed()
             self._commit(version, batches=sorted(arriving), changed=False)
             return version
-        load = derive_load(None, courses.filter("accepted"), headers.filter("accepted"), self.scale)
+        load = derive_load(None, courses.filter("accepted"), headers.filter("accepted"), self.scale, distinct=True)
         delivered = delivered_counts(load)
         if counted:
             delivered = delivered.union(_negative(delivered_counts(counted)))
@@ -188,7 +190,7 @@ class WarehouseStore:
         worded = courses.select(*DOCUMENT, yes).distinct()
         accepted = F.coalesce("yes", F.lit(False))
         headers = headers.dropDuplicates(DOCUMENT).join(worded, DOCUMENT, "left").withColumn("accepted", accepted & is_complete()).drop("yes")
-        courses = courses.dropDuplicates(ROW).join(complete, DOCUMENT, "left").withColumn("accepted", accepted).drop("yes")
+        courses = courses.repartition(*DOCUMENT).dropDuplicates(ROW).join(complete, DOCUMENT, "left").withColumn("accepted", accepted).drop("yes")
         with ThreadPoolExecutor(max_workers=2) as pool:
             parts = [pool.submit(self._staged, df, f"log/{name}/version={version}") for name, df in (("headers", headers), ("courses", courses))]
             return tuple(p.result() for p in parts)
@@ -203,7 +205,7 @@ class WarehouseStore:
         students = headers.filter(gone).select("student_no").distinct()
         left_headers, left = headers.filter(~gone), courses.filter(~gone)
         of_students = derive_load(None, left.join(students, "student_no", "left_semi"),
-                                  left_headers.join(students, "student_no", "left_semi"), self.scale)
+                                  left_headers.join(students, "student_no", "left_semi"), self.scale, distinct=True)
         offered = decided_tables(of_students, self.scale)
         changes = {}
         for name in DECIDED_TABLES:
@@ -212,9 +214,9 @@ class WarehouseStore:
             lost = self._current(name).filter(F.col("origin.batch_id") == batch_id).select(*keys, replaced.alias("replaced_grade_key"))
             if name in ("dim_course", "dim_term"):  # any student's rows may decide these
                 rest = left.join(lost.select(keys), keys, "left_semi")
-                offered[name] = decided_tables(derive_load(None, rest, left_headers, self.scale), self.scale)[name]
+                offered[name] = decided_tables(derive_load(None, rest, left_headers, self.scale, distinct=True), self.scale)[name]
             changes[name] = lost.join(offered[name], keys, "left").withColumn("deleted", F.col("origin").isNull())
-        undone = delivered_counts(derive_load(None, courses.filter(gone), headers.filter(gone), self.scale))
+        undone = delivered_counts(derive_load(None, courses.filter(gone), headers.filter(gone), self.scale, distinct=True))
         self._write(version, changes, _negative(undone), [], batch_id)
         return version
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -52,11 +54,20 @@ def test_create_warehouse_is_empty_and_idempotent(spark):
 
 
 def test_copies_collapse_before_the_shuffle(spark):
-    from gradebook.operators.warehouse import accepted_records
+    from gradebook.operators.warehouse import prepare_load
     from gradebook.sources.records import read_record_log
 
     headers, courses = read_record_log(spark, data_dir("sf0.001"))
-    rows, _ = accepted_records(headers, courses)
-    plan = _plan(rows)
-    # The map-side step of the de-duplication; headers are looked up, course rows are not reduced to find them.
-    assert "partial_first" in plan and "LeftSemi" in plan
+    plan = _plan(prepare_load(headers, courses).rows)
+    # Rows of rejected documents go where they are read.  The others are dealt by student, once, and
+    # copies collapse there, before anything else is shuffled.
+    assert "partial_first" in plan and "LeftAnti" in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(student_no" in plan
+
+
+@pytest.mark.parametrize("name", ["grade_cube", "current_transcripts", "course_average_grade", "course_pass_rates", "retake_outcomes",
+                                  "grade_variety", "students_per_phase"])
+def test_course_rows_are_shuffled_once(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*line_no", plan)
+    assert plan.count("REPARTITION_BY_COL") <= 1
