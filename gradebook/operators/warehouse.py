@@ -16,9 +16,8 @@ can be merged in any order (``replacing_rows``) with each table's policy:
 
 Arrival order is (batch_id, doc_id, line_no).  Surrogate keys are pure
 functions of the natural keys (see ``functions.keys``), so facts never join
-a dimension to find a key.  Every reduction is an aggregate with a partial
-(map-side) step, so a hot key or a large group of copied rows is collapsed
-before it is shuffled.
+a dimension to find a key.  Course rows are dealt by student once, and copies
+collapse there; only reduced rows are shuffled after that.
 """
 
 from __future__ import annotations
