@@ -16,7 +16,8 @@ prefixes hardly meet by chance.  The steps:
 4. First every node is compared with one hub per n-gram; what is linked then
    counts as one component, and only pairs of different components follow.
    Large groups of near copies therefore cost about one comparison a member.
-5. Each surviving pair is verified once, on the full sets.
+5. Pairs of large sets pass the suffix filter by chance, so they meet a wider
+   one first.  Each surviving pair is verified once, on the full sets.
 
 Null and empty texts have no n-grams and link with nothing.  A text of fewer
 than ``n`` words has one n-gram, the whole text.  Rows without an id take part
@@ -43,6 +44,9 @@ from gradebook.session import fresh_run_dir
 SLOTS_LOG2 = 20
 BLOCKS = 16
 SKETCH = ["s0", "s1", "s2", "s3"]
+#: Sets of LARGE n-grams or more also have a sketch of WIDE bits.
+LARGE = 512
+WIDE = 8192
 NO_ID = 1 << 62
 
 
@@ -61,8 +65,8 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
-def _sketch(grams: np.ndarray) -> np.ndarray:
-    parity = np.bincount((mix(grams) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+def _sketch(grams: np.ndarray, bits: int = 256) -> np.ndarray:
+    parity = np.bincount((mix(grams) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
@@ -78,12 +82,14 @@ def _summaries(text: str, n: int):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_set_id(s) for s in sets], pa.int64()), *(pa.array(sketches[:, i]) for i in range(4)),
+                     pa.array([_sketch(s, WIDE) if len(s) >= LARGE else None for s in sets], pa.list_(pa.int64())),
                      pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
-                    names=["doc_id", "n", "node", *SKETCH, "block", "counts"])
+                    names=["doc_id", "n", "node", *SKETCH, "wide", "block", "counts"])
         blocks = np.split(counts.astype(np.uint32), BLOCKS)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(BLOCKS, pa.int64())] * 7 + [pa.array(range(BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks])],
-            names=["doc_id", "n", "node", *SKETCH, "block", "counts"])
+            [*[pa.nulls(BLOCKS, pa.int64())] * 7, pa.nulls(BLOCKS, pa.list_(pa.int64())),
+             pa.array(range(BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks])],
+            names=["doc_id", "n", "node", *SKETCH, "wide", "block", "counts"])
     return run
 
 
@@ -150,19 +156,36 @@ def _with_set_id(text: str, n: int, names: list[str]):
     return run
 
 
+def _needed(n1: Column, n2: Column, percent: int) -> Column:
+    """The n-grams that two linked sets of these sizes have in common at least."""
+    return F.ceil(percent * (n1 + n2) / (100 + percent) - 1e-9)
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """The length, position and suffix filters for entries ``a`` and ``b`` of one n-gram."""
     n1, n2 = F.col(f"{a}.n"), F.col(f"{b}.n")
-    needed = F.ceil(percent * (n1 + n2) / (100 + percent) - 1e-9)
+    needed = _needed(n1, n2, percent)
     differing = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH), F.lit(0))
     return ((F.least(n1, n2) * 100 >= F.greatest(n1, n2) * percent)
             & (F.least(n1 - F.col(f"{a}.place"), n2 - F.col(f"{b}.place")) >= needed)
             & (differing <= n1 + n2 - 2 * needed))
 
 
-def _verified(pairs: DataFrame, source: DataFrame, n: int, percent: int, nodes: DataFrame, work: str) -> DataFrame:
-    """The pairs whose full sets are similar enough; only sets that occur in a pair are shuffled."""
+def _likely(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those of large sets whose wide sketches differ in more bits than linked sets can."""
+    large = rows.filter("wide is not null").select("node", "n", "wide")
+    large = where_marked(large, "node", pairs.select(F.explode(F.array("a", "b")).alias("node"))).dropDuplicates(["node"])
+    bits = F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    n1, n2 = F.col("x.n"), F.col("y.n")
+    unlike = F.aggregate(bits, F.lit(0), lambda total, k: total + k) > n1 + n2 - 2 * _needed(n1, n2, percent)
+    return (pairs.join(large.alias("x"), F.col("a") == F.col("x.node"), "left").join(large.alias("y"), F.col("b") == F.col("y.node"), "left")
+            .filter(~F.coalesce(unlike, F.lit(False))).select("a", "b"))
+
+
+def _verified(pairs: DataFrame, source: DataFrame, n: int, percent: int, rows: DataFrame, nodes: DataFrame, work: str) -> DataFrame:
+    """The pairs whose full sets are similar enough; only sets that occur in a likely pair are shuffled."""
     spark = pairs.sparkSession
+    pairs = written(spark, _likely(pairs, rows, percent), f"{work}-likely")
     key = F.col("node").bitwiseXOR(F.col("first_id")).alias("key")
     sides = [spark.sparkContext.broadcast(marked(nodes.join(pairs.select(F.col(s).alias("node")), "node", "left_semi").select(key), "key"))
              for s in ("a", "b")]
@@ -195,7 +218,7 @@ def near_duplicate_groups(docs: DataFrame, n: int, percent: int, text: str = "te
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
     longs = ", ".join(f"{s} long" for s in SKETCH)
     rows = written(spark, source.mapInArrow(
-        _summaries(text, n), f"doc_id long, n long, node long, {longs}, block int, counts binary"), f"{work}/sets")
+        _summaries(text, n), f"doc_id long, n long, node long, {longs}, wide array<long>, block int, counts binary"), f"{work}/sets")
     ranks = (rows.filter("block is not null").select("block", "counts").repartition(BLOCKS, "block")
              .mapInArrow(_add_up, "block int, ranks binary").collect())
     shared_ranks = spark.sparkContext.broadcast(b"".join(bytes(r.ranks) for r in sorted(ranks)))
@@ -217,7 +240,7 @@ def near_duplicate_groups(docs: DataFrame, n: int, percent: int, text: str = "te
     pairs = (active.alias("x").join(hubs.alias("y"), linked & (F.col("x.node") > F.col("y.node")))
              .select(F.col("y.node").alias("a"), F.col("x.node").alias("b")).distinct())
     tried = written(spark, pairs, f"{work}/hub-pairs")
-    links = _verified(tried, source, n, percent, nodes, f"{work}/hub")
+    links = _verified(tried, source, n, percent, rows, nodes, f"{work}/hub")
     joined = connected_components(spark, links, f"{work}/hub-components")
 
     placed = (active.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -227,7 +250,7 @@ def near_duplicate_groups(docs: DataFrame, n: int, percent: int, text: str = "te
                                    & (F.col("x.component") != F.col("y.component")))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
     rest = written(spark, rest, f"{work}/other-pairs")
-    links = links.union(_verified(rest, source, n, percent, nodes, f"{work}/other"))
+    links = links.union(_verified(rest, source, n, percent, rows, nodes, f"{work}/other"))
     joined = connected_components(spark, links, f"{work}/components")
 
     members = nodes.select("node", "first_id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from gradebook.llm import jaccard
 from gradebook.llm.jaccard import one_of_each_group, similar_documents
 
 SCHEMA = "doc_id long, text string, node string"
@@ -57,6 +58,22 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(i for i in ids if i is not None) == sorted(expected) and ids.count(None) == 1
 
 
+def test_large_texts_that_are_unlike_are_not_compared_in_full(spark, tmp_path, monkeypatch):
+    # Made up for the test: two texts share a passage of rare words, and all their other words are common.
+    own = [[f"{side}{i}" for i in range(1600)] for side in "ab"]
+    passage = [f"p{i}" for i in range(40)]
+    texts = [" ".join(passage + words) for words in own]
+    texts += [" ".join(words[i:i + 102]) for words in own for i in range(0, 1600, 100) for _ in range(3)]
+    near = own[0] + ["other", "end"]
+    texts += [" ".join(near), " ".join(near[:-2] + ["new"])]
+    monkeypatch.setattr(jaccard, "fresh_run_dir", lambda *_: str(tmp_path / "work"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_documents(docs).collect()}
+    assert got[1] == 1 and got[0] == got[len(texts) - 2] == got[len(texts) - 1] == 0
+    tried, likely = (spark.read.parquet(str(tmp_path / "work" / f"hub-{name}")).count() for name in ("pairs", "likely"))
+    assert likely < tried
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_documents(empty).count() == 0
