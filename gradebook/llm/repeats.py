@@ -152,8 +152,9 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
         _phrase_rows(table), "id long, digest long, trigger long, phrase long, start long, count long"), f"{work}/phrases")
     firsts = written(spark, phrases.groupBy("trigger", "phrase").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("copies")),
                      f"{work}/dictionary")
-    again = (phrases.join(firsts.filter("copies > 1").select("trigger", "phrase", "first"), ["trigger", "phrase"])
-             .filter(F.struct("id", "start") > F.col("first")).select("id", "digest", "start", "count"))
+    # Written, so that its shuffles are gone before suffixes are dealt out.
+    again = written(spark, phrases.join(firsts.filter("copies > 1").select("trigger", "phrase", "first"), ["trigger", "phrase"])
+                    .filter(F.struct("id", "start") > F.col("first")).select("id", "digest", "start", "count"), f"{work}/again")
 
     mixed = firsts.groupBy("trigger").agg(F.min("phrase").alias("low"), F.max("phrase").alias("high")).filter("low < high").select("trigger")
     key = F.col("phrase").bitwiseXOR(F.col("first.id")).bitwiseXOR(F.col("first.start"))
