@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,26 @@ def test_batches_from_new_to_old_equal_one_load(spark, records):
     assert any(r.n_changed for r in report if r.table_name == "dim_course")
 
 
+def test_a_load_tells_what_it_changed_for_students(spark, records):
+    store = WarehouseStore(spark, _fresh(spark, "told"))
+    states = {}
+    for batch in (7, 3, 12):
+        store.apply(*(df.filter(F.col("batch_id") == batch) for df in records))
+        states[store.latest_version()] = store.read().tables()
+    store.withdraw(3)
+    states[store.latest_version()] = store.read().tables()
+    for earlier, later in pairwise(sorted(states)):
+        report = store.changes_between(earlier, later)
+        # The tables by student are not compared row by row.
+        assert report._jdf.queryExecution().optimizedPlan().toString().count("Join FullOuter") == 5
+        told = {r.table_name: r for r in report.collect()}
+        for name in ("dim_student", "fact_enrollment", "fact_student_term"):
+            keys = incremental.TABLE_KEYS[name]
+            old, new = ({tuple(r[k] for k in keys): r for r in states[v][name].collect()} for v in (earlier, later))
+            want = (len(old), len(new.keys() - old.keys()), len(old.keys() - new.keys()), sum(old[k] != new[k] for k in old.keys() & new.keys()), len(new))
+            assert tuple(told[name])[1:] == want
+
+
 def test_rejected_files_read_again_take_their_own_place(spark):
     files = read_transcript_files(spark, data_dir("sf0.001") + "/transcript_files.parquet").filter("batch_id <= 3")
     # Made up for the test: batch 3 prints a colon before the GPA, batch 2 prints no GPA.
