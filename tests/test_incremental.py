@@ -217,3 +217,20 @@ def test_folder_is_loaded_again_and_again(spark, tmp_path):
     assert (3, 1, 0) in spark_rows(etl.folder_load(spark, str(folder), work))
     warehouse = WarehouseStore(spark, f"{work}/warehouse").read()
     assert warehouse.dim_student.count() == 4 and warehouse.fact_enrollment.count() == 4
+
+
+def test_a_large_folder_is_listed_without_a_jvm_call_per_file(spark, tmp_path, monkeypatch):
+    from gradebook.sources.folders import list_transcripts, read_listed
+
+    names = [f"{i} [a]{{b}}.Pdf" for i in range(300)] + [".hidden.PDF", "_x.pdf"]
+    for name in names:
+        (tmp_path / name).write_bytes(name.encode())
+    (tmp_path / "folder.pdf").mkdir()
+    (tmp_path / "notes.txt").write_bytes(b"no transcript")
+    client = spark.sparkContext._gateway._gateway_client
+    calls, send = [], client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **more: calls.append(1) or send(*args, **more))
+    listing = list_transcripts(spark, str(tmp_path))
+    assert len(calls) < len(names)
+    got = read_listed(spark, str(tmp_path), listing, 1, str(tmp_path / "staging")).collect()
+    assert sorted((r.path, bytes(r.content).decode()) for r in got) == sorted((f"{tmp_path.name}/{name}", name) for name in names)
