@@ -35,6 +35,8 @@ PASSAGE = 8
 DISCOUNT = 0.75
 MAX_GRAMS = 8_000_000
 PIECE = 4 << 20
+#: Bytes of text that are scored at once; about 80 times as much memory is needed meanwhile.
+SCORED = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
@@ -57,14 +59,14 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _pieces(batch: pa.RecordBatch, column: str, overlap: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _pieces(batch: pa.RecordBatch, column: str, overlap: int, limit: int = PIECE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Padded texts of some rows at a time; a very long text comes in overlapping pieces."""
     row = 0
-    for part in slices(batch, column, PIECE):
+    for part in slices(batch, column, limit):
         data, at = _padded(*text_bytes(part.column(column)))
-        if part.num_rows == 1 and len(data) > 2 * PIECE:
-            for begin in range(0, len(data) - overlap, PIECE):
-                piece = data[begin:begin + PIECE + overlap]
+        if part.num_rows == 1 and len(data) > 2 * limit:
+            for begin in range(0, len(data) - overlap, limit):
+                piece = data[begin:begin + limit + overlap]
                 yield row, 1, piece, np.array([0, len(piece) - 1])
         else:
             yield row, part.num_rows, data, at
@@ -114,7 +116,7 @@ def _peaks(shared_model, name: str, schema: T.StructType):
         known, after = pd.Index(grams), pd.Index(contexts)
         for batch in batches:
             peaks = np.full(batch.num_rows, -np.inf)
-            for row, rows, data, at in _pieces(batch, name, ORDER + PASSAGE):
+            for row, rows, data, at in _pieces(batch, name, ORDER + PASSAGE, SCORED):
                 found = _grams(data)
                 place = known.get_indexer(found)
                 value = np.append(ratios, 0.0)[place]

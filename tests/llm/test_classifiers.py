@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import types as T
+
+from gradebook.llm import toxicity
 from gradebook.llm.quality import quality_report
 from gradebook.llm.toxicity import toxicity_report, without_toxic
 
@@ -44,6 +51,23 @@ def test_toxicity_on_held_out_documents(spark):
     assert kept.columns == frame.columns and kept.count() == sum(r.score < 0.7 for r in rows)
 
 
+def test_scoring_needs_little_memory_for_many_texts():
+    grams = toxicity._grams(np.frombuffer(b" rude words ", dtype=np.uint8))
+    grams.sort()
+    contexts = np.unique(grams >> 8)
+    model = SimpleNamespace(value=(grams, np.ones(len(grams)), contexts, np.zeros(len(contexts))))
+    # Made up for the test.
+    texts = ["plain text " * 100] * 4000 + ["plain " * 200_000 + "rude words" + " plain" * 200_000, "rude words"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    score = toxicity._peaks(model, "text", T.StructType().add("text", "string").add("score", "double"))
+    tracemalloc.start()
+    scores = np.concatenate([b.column("score").to_numpy() for b in score(iter([batch]))])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores[-1] == scores[-2] == 1 and (scores[:-2] < 1).all()
+    assert peak < 150e6
+
+
 def test_quality_on_held_out_documents(spark):
     docs, labels = made_up_documents(900, "%% zgru ")
     frame, marks = spark.createDataFrame(docs, TEXTS), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
