@@ -196,7 +196,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PARSED_BYTES):  # the spans of much text take much memory
                 data, at = text_bytes(part.column("text"))
                 kept, runs = [], []
                 for i, own in enumerate(part.column("spans").to_pylist()):
