@@ -53,6 +53,11 @@ TABLE_KEYS = {
 }
 #: Tables whose members follow the last document; in the others the first row decides.
 LAST_WINS = ("dim_student", "fact_student_term")
+#: Course rows that one task sorts in memory.
+ROWS_PER_TASK = 500_000
+#: Up to this many parts, Spark writes a shuffle as rows come (spark.shuffle.sort.bypassMergeThreshold);
+#: for more, it sorts them first, and a task that reads many rows spills.
+MOST_TASKS = 200
 _PHASE_TYPES = {"prep_gpa": "decimal(3,2)", "prep_credits": "int",
                 "degree_gpa": "decimal(3,2)", "degree_credits": "int"}
 
@@ -114,7 +119,16 @@ def accepted_records(headers: DataFrame, courses: DataFrame) -> tuple[DataFrame,
 
 
 def prepare_load(headers: DataFrame, courses: DataFrame, scale=None) -> RecordLoad:
-    return derive_load(validate_records(headers, courses), *accepted_records(headers, courses), scale)
+    return derive_load(validate_records(headers, courses), *accepted_records(headers, courses), scale, n_rows=courses.count())
+
+
+def dealt(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal rows by key over as many tasks as ``n_rows`` need, so that none has more than it can sort in memory.
+
+    Few rows are dealt as the session is set, which keeps all its cores busy.
+    """
+    tasks = min(n_rows // ROWS_PER_TASK, MOST_TASKS)
+    return rows.repartition(tasks, *keys) if tasks >= 16 else rows.repartition(*keys)
 
 
 def first_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -142,11 +156,13 @@ def batch_states(headers: DataFrame) -> DataFrame:
     return latest.select("student_no", "batch_id", F.struct(*_attributes("h")).alias("state"))
 
 
-def derive_load(validation: DataFrame | None, rows: DataFrame, accepted_headers: DataFrame, scale=None, distinct: bool = False) -> RecordLoad:
+def derive_load(validation: DataFrame | None, rows: DataFrame, accepted_headers: DataFrame, scale=None, distinct: bool = False,
+                n_rows: int = 0) -> RecordLoad:
     """Everything the warehouse needs from the accepted rows and headers of a load; unless ``distinct``, rows may have copies.
 
     Rows are dealt by student before they are reduced.  All that concerns one
-    student then follows without another shuffle.
+    student then follows without another shuffle.  ``n_rows``, about how many
+    course rows there are, sets the number of tasks.
     """
     scale = scale or GRADE_SCALE
 
@@ -163,15 +179,15 @@ def derive_load(validation: DataFrame | None, rows: DataFrame, accepted_headers:
 
     terms = first_rows(rows.select("year", "semester", *ROW), ["year", "semester"]).select("year", "semester", origin)
 
-    dealt = rows.repartition("student_no")
+    by_student = dealt(rows, n_rows, "student_no")
     points = (F.col("credits") * grade_weight(F.col("grade"), scale)).try_cast("decimal(4,2)")
-    first_enrollment = (dealt.filter(is_known_grade(F.col("grade"), scale)).groupBy("student_no", "course_code", "year", "semester")
+    first_enrollment = (by_student.filter(is_known_grade(F.col("grade"), scale)).groupBy("student_no", "course_code", "year", "semester")
                         .agg(F.min_by(F.struct(F.col("grade"), points.alias("points")), row_order).alias("f"),
                              F.min(row_order).alias("origin")))
     enrollments = first_enrollment.select("student_no", "course_code", "year", "semester",
                                           "f.grade", "f.points", "origin")
 
-    rows = rows if distinct else dealt.dropDuplicates(["student_no", *ROW])
+    rows = rows if distinct else by_student.dropDuplicates(["student_no", *ROW])
     known = rows.filter(is_known_grade(F.col("grade"), scale))
     delivered = (known.groupBy("course_code", "year", "semester")
                  .agg(F.count_if(passes(F.col("grade"))).alias("passed"),

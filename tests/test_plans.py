@@ -71,3 +71,15 @@ def test_course_rows_are_shuffled_once(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert not re.search(r"Exchange hashpartitioning\([^)]*line_no", plan)
     assert plan.count("REPARTITION_BY_COL") <= 1
+
+
+def test_many_course_rows_are_dealt_over_more_tasks(spark, monkeypatch):
+    from gradebook.operators import warehouse
+    from gradebook.sources.records import read_record_log
+
+    headers, courses = read_record_log(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", courses.count() // 50)
+    plan = _plan(warehouse.prepare_load(headers, courses).rows)
+    assert re.search(r"Exchange hashpartitioning\(student_no#\d+, 5\d\), REPARTITION_BY_NUM", plan)
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", 1)
+    assert f", {warehouse.MOST_TASKS}), REPARTITION_BY_NUM" in _plan(warehouse.prepare_load(headers, courses).rows)
