@@ -27,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,14 +170,26 @@ def repeated_spans(texts: DataFrame, work: str) -> DataFrame:
     return again.union(partial).groupBy("id", "digest").agg(F.collect_set(F.struct("start", "count")).alias("spans"))
 
 
-def kept_bytes(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
-    """The text without its repeated stretches, and the number of runs removed."""
-    edge = np.zeros(len(text) + 1, dtype=np.int64)
-    np.add.at(edge, [s["start"] for s in spans], 1)
-    np.add.at(edge, [s["start"] + s["count"] - 1 + SPAN for s in spans], -1)
-    gone = np.cumsum(edge)[:-1] > 0
-    runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-    return np.frombuffer(text, dtype=np.uint8)[~gone].tobytes(), runs
+def without_spans(data: np.ndarray, at: np.ndarray, spans: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """Concatenated texts without their repeated stretches, and the number of runs removed from each.
+
+    Some texts have a span for nearly every byte, so spans stay in arrays.
+    """
+    row = np.repeat(np.arange(len(spans)), pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False))
+    flat = spans.flatten()
+    start = at[row] + flat.field("start").to_numpy()
+    edge = np.zeros(len(data) + 1, dtype=np.int32)
+    np.add.at(edge, start, 1)
+    np.add.at(edge, start + flat.field("count").to_numpy() - 1 + SPAN, -1)
+    gone = np.cumsum(edge, dtype=np.int32)[:-1] > 0
+    begins = gone.copy()
+    begins[1:] &= ~gone[:-1]
+    heads = at[:-1][np.diff(at) > 0]
+    begins[heads] = gone[heads]  # a run ends with its text
+    runs = np.searchsorted(np.flatnonzero(begins), at)
+    places = at - np.searchsorted(np.flatnonzero(gone), at)
+    kept = pa.Array.from_buffers(pa.binary(), len(spans), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data[~gone])])
+    return kept, np.diff(runs)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -198,17 +211,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", PARSED_BYTES):  # the spans of much text take much memory
                 data, at = text_bytes(part.column("text"))
-                kept, runs = [], []
-                for i, own in enumerate(part.column("spans").to_pylist()):
-                    rest, n = data[at[i]:at[i + 1]].tobytes(), 0
-                    if own:
-                        rest, n = kept_bytes(rest, own)
-                    kept.append(rest)
-                    runs.append(n)
+                kept, runs = without_spans(data, at, part.column("spans"))
                 sizes = np.diff(at)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(kept, pa.binary()), pa.array(sizes),
-                     pa.array(sizes - np.array([len(k) for k in kept], dtype=np.int64)), pa.array(runs, pa.int64())],
+                    [part.column("doc_id"), kept, pa.array(sizes), pa.array(sizes - pc.binary_length(kept).to_numpy()), pa.array(runs)],
                     names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
     # Only texts that may have repeats meet their spans in a shuffle.
     split = texts.mapInArrow(with_mark, "id long, digest long, text string, doc_id long, touched boolean")
