@@ -40,7 +40,7 @@ from gradebook.functions.grades import GRADE_SCALE
 from gradebook.functions.keys import natural_key_id
 from gradebook.operators.metrics import grade_count_columns
 from gradebook.operators.warehouse import (
-    DOCUMENT, ROW, TABLE_KEYS, Warehouse, added_counts, course_term_tables, decided_tables, delivered_counts,
+    DOCUMENT, ROW, TABLE_KEYS, Warehouse, added_counts, course_term_tables, dealt, decided_tables, delivered_counts,
     derive_load, empty_warehouse, is_complete, replaced_rows, replacing_rows, seed_grades, signed_grades, values_of,
 )
 
@@ -173,7 +173,7 @@ class WarehouseStore:
         version = max(1, (self.latest_version() or 0) + 1)
         known = self.batches()
         arriving = set(batch_ids(headers, courses)) if known else set()
-        counted = None
+        counted, n_rows = None, courses.count()
         if known & arriving:
             old_headers, old_courses = self._log(known & arriving)
             new_headers = headers.join(old_headers.select(DOCUMENT), DOCUMENT, "left_anti")
@@ -186,7 +186,7 @@ class WarehouseStore:
             if not again[0].filter("accepted").isEmpty():
                 counted = derive_load(None, again[1].filter("accepted"), again[0].filter("accepted"), self.scale, distinct=True)
 
-        headers, courses = self._write_log(headers, courses, version)
+        headers, courses = self._write_log(headers, courses, version, n_rows)
         arriving = arriving or set(batch_ids(headers, courses))
         if not arriving:
             return self.latest_version()
@@ -194,7 +194,7 @@ class WarehouseStore:
             self._seed()
             self._commit(version, batches=sorted(arriving), changed=False)
             return version
-        load = derive_load(None, courses.filter("accepted"), headers.filter("accepted"), self.scale, distinct=True)
+        load = derive_load(None, courses.filter("accepted"), headers.filter("accepted"), self.scale, distinct=True, n_rows=courses.count())
         delivered = delivered_counts(load)
         if counted:
             delivered = delivered.union(_negative(delivered_counts(counted)))
@@ -212,14 +212,14 @@ class WarehouseStore:
         students = self._staged(numbers.withColumn("student_key", natural_key_id(F.col("student_no"))), f"log/students/version={version}")
         return students if students.count() <= SENT_STUDENTS else None
 
-    def _write_log(self, headers: DataFrame, courses: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+    def _write_log(self, headers: DataFrame, courses: DataFrame, version: int, n_rows: int) -> tuple[DataFrame, DataFrame]:
         """Write the distinct rows of a load once, marked with whether their documents are accepted."""
         yes = F.lit(True).alias("yes")
         complete = headers.filter(is_complete()).select(*DOCUMENT, yes).distinct()
         worded = courses.select(*DOCUMENT, yes).distinct()
         accepted = F.coalesce("yes", F.lit(False))
         headers = headers.dropDuplicates(DOCUMENT).join(worded, DOCUMENT, "left").withColumn("accepted", accepted & is_complete()).drop("yes")
-        courses = courses.repartition(*DOCUMENT).dropDuplicates(ROW).join(complete, DOCUMENT, "left").withColumn("accepted", accepted).drop("yes")
+        courses = dealt(courses, n_rows, *DOCUMENT).dropDuplicates(ROW).join(complete, DOCUMENT, "left").withColumn("accepted", accepted).drop("yes")
         with ThreadPoolExecutor(max_workers=2) as pool:
             parts = [pool.submit(self._staged, df, f"log/{name}/version={version}") for name, df in (("headers", headers), ("courses", courses))]
             return tuple(p.result() for p in parts)
