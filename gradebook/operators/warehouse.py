@@ -58,6 +58,8 @@ ROWS_PER_TASK = 500_000
 #: Up to this many parts, Spark writes a shuffle as rows come (spark.shuffle.sort.bypassMergeThreshold);
 #: for more, it sorts them first, and a task that reads many rows spills.
 MOST_TASKS = 200
+#: About every how many documents one limits the search for first rows.
+LIMIT_EVERY = 256
 _PHASE_TYPES = {"prep_gpa": "decimal(3,2)", "prep_credits": "int",
                 "degree_gpa": "decimal(3,2)", "degree_credits": "int"}
 
@@ -131,17 +133,24 @@ def dealt(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks >= 16 else rows.repartition(*keys)
 
 
-def first_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The first row in arrival order for each of a few keys, such as course codes.
+def early_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """A small part of the rows that has, for each of a few keys, the first row in arrival order.
 
-    The first batch of a key is found by a hash aggregate.  Only rows of that
-    batch are compared further, so few rows are sorted and hardly any shuffled.
+    About one document in LIMIT_EVERY is looked at beforehand.  A row that comes
+    after the first of these with the same key cannot be the first of all.
     """
-    first = rows.groupBy(*keys).agg(F.min("batch_id").alias("batch_id")).toDF(*[f"first_{c}" for c in [*keys, "batch_id"]])
-    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in [*keys, "batch_id"]))
+    document = F.struct(*DOCUMENT)
+    limits = (rows.filter(F.xxhash64("doc_id") % LIMIT_EVERY == 0).groupBy(*keys).agg(F.min(document).alias("document"))
+              .toDF(*[f"limit_{c}" for c in [*keys, "document"]]))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"limit_{c}")) for c in keys))
+    limited = rows.join(F.broadcast(limits), same, "left")  # one small row per key
+    return limited.filter(F.col("limit_document").isNull() | (document <= F.col("limit_document"))).select(rows.columns)
+
+
+def first_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row in arrival order for each of a few keys, such as course codes; few rows are sorted, and hardly any shuffled."""
     values = [c for c in rows.columns if c not in keys]
-    return (rows.join(F.broadcast(first), same, "left_semi")  # one small row per key
-            .groupBy(*keys).agg(F.min_by(F.struct(*values), F.struct(*ROW)).alias("first")).select(*keys, "first.*"))
+    return early_rows(rows, keys).groupBy(*keys).agg(F.min_by(F.struct(*values), F.struct(*ROW)).alias("first")).select(*keys, "first.*")
 
 
 def _attributes(header: str) -> list[Column]:

@@ -83,3 +83,19 @@ def test_many_course_rows_are_dealt_over_more_tasks(spark, monkeypatch):
     assert re.search(r"Exchange hashpartitioning\(student_no#\d+, 5\d\), REPARTITION_BY_NUM", plan)
     monkeypatch.setattr(warehouse, "ROWS_PER_TASK", 1)
     assert f", {warehouse.MOST_TASKS}), REPARTITION_BY_NUM" in _plan(warehouse.prepare_load(headers, courses).rows)
+
+
+def test_first_rows_are_found_without_sorting_a_whole_batch(spark):
+    from pyspark.sql import functions as F
+
+    from gradebook.operators.warehouse import early_rows, first_rows
+
+    # 20,000 documents of one batch, stored from last to first, with three courses each; one course is in a single document.
+    documents = spark.range(20_000, numPartitions=4).select(
+        F.lit(1).cast("long").alias("batch_id"), F.format_string("made-up/%05d.pdf", F.lit(19_999) - F.col("id")).alias("doc_id"), "id")
+    rows = documents.select("batch_id", "doc_id", F.posexplode(F.array(*[F.lit(c) for c in ("XA1", "XA2", None)])).alias("line_no", "course_code"))
+    rows = rows.union(documents.filter("id = 7").select("batch_id", "doc_id", F.lit(3), F.lit("XA3")))
+    assert 0 < early_rows(rows, ["course_code"]).count() < 6_000
+    found = {(r.course_code, r.doc_id, r.line_no) for r in first_rows(rows, ["course_code"]).collect()}
+    first = "made-up/00000.pdf"
+    assert found == {("XA1", first, 0), ("XA2", first, 1), (None, first, 2), ("XA3", "made-up/19992.pdf", 3)}
