@@ -46,6 +46,7 @@ STEP = 32
 #: Words whose tokens are remembered by a Python worker.
 REMEMBERED = 1_000_000
 ENCODED_AT_ONCE = 20_000
+JOINED_WORDS = 2_000
 
 _MARKS = {b".", b",", b";", b":", b"!", b"?"}
 _SENTENCE_ENDS = ['.', '!', '?', '...', '…', '。', '！', '？', '."', '!"', '?"', '.)', '.”']
@@ -67,15 +68,19 @@ class WordTokens:
         for end in _SENTENCE_ENDS:
             self.ends_sentence[self.tokenizer.encode(end, add_special_tokens=False).ids[-1:]] = True
 
+        self.ends_word = np.zeros_like(self.ends_sentence)
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit numbers."""
         words = [self._plain(t or "").split(b" ") for t in texts]
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
-        new = set().union(*words) - self.ids.keys()
+        new = set().union(*words).difference(self.ids)
         # A letter and the mark behind it never share a token, so the word is looked up without its mark.
         marked = {w for w in new if w[-1:] in _MARKS and w[:-1].decode()[-1:].isalpha()}
-        self._remember((new - marked) | ({w[:-1] for w in marked} | {w[-1:] for w in marked}) - self.ids.keys())
+        self._remember((new - marked) | ({w[:-1] for w in marked} | {w[-1:] for w in marked}).difference(self.ids))
         for w in marked:
             self.ids[w] = self.ids[w[:-1]] + self.ids[w[-1:]]
         return [b"".join(map(self.ids.__getitem__, w)) for w in words]
@@ -87,9 +92,22 @@ class WordTokens:
         return data if b"<|" in data else data.lower()
 
     def _remember(self, words: set[bytes]) -> None:
-        words = list(words)
-        for i in range(0, len(words), ENCODED_AT_ONCE):
-            some = words[i:i + ENCODED_AT_ONCE]
+        """Encode words.  Those of letters only are encoded many at once, as one text, if its tokens tell where each word ends."""
+        letters, other = [], []
+        for word in words:
+            (letters if word.decode().isalpha() else other).append(word)
+        for i in range(0, len(letters), JOINED_WORDS):
+            some = letters[i:i + JOINED_WORDS]
+            found = self.tokenizer.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0]
+            ids = np.array(found.ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(some):  # every word has one end at least, so each has just one
+                data = ids.tobytes()
+                self.ids.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+            else:
+                other += some
+        for i in range(0, len(other), ENCODED_AT_ONCE):
+            some = other[i:i + ENCODED_AT_ONCE]
             for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
                 self.ids[word] = array("I", found.ids).tobytes()
 

@@ -80,3 +80,23 @@ def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     found = pack_documents(docs, TOKENIZER).collect()
     assert sum(p.length for p in found) == 9 and sorted(str(p.doc_id) for p in found if p.start == 0) == ["7", "7", "None"]
     assert pack_documents(docs.limit(0), TOKENIZER).count() == 0
+
+
+@pytest.mark.skipif(not os.path.isfile(TOKENIZER), reason="needs TOKENIZER_DIR")
+def test_new_words_are_encoded_many_at_once():
+    from tokenizers import Tokenizer
+
+    class Counting:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+    tokenizer, words = Tokenizer.from_file(TOKENIZER), packing.WordTokens(TOKENIZER)
+    words.tokenizer = Counting()
+    rng = random.Random(4)
+    # Words made up for this test; the last text has a letter that the tokenizer takes apart into a letter and a mark.
+    texts = [" ".join("".join(rng.choice("aeioußéжλ日") for _ in range(9)) for _ in range(5000)), "क़ab xyzzy क़"]
+    for text, many in zip(texts, (10, 20), strict=True):
+        assert np.frombuffer(words.encode([text])[0], dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.tokenizer.texts <= many
